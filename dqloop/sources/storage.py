@@ -102,9 +102,18 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
 def stage(spark: SparkSession, path: str, compute, partition_by: list[str] | None = None) -> DataFrame:
     """Resumable stage: reuse a finished write at ``path``, else compute it."""
     if not is_written(spark, path):
-        write_table(compute(), path, partition_by)
+        df = compute()
+        write_table(df, path, partition_by)
+        return read_back(spark, path, df.schema, partition_by)
     return spark.read.parquet(path)
 
 
+def read_back(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> DataFrame:
+    """Read a table just written from ``schema``'s DataFrame (works when empty)."""
+    df = spark.read.schema(schema).parquet(path)
+    names = [f.name for f in schema.fields]
+    return df.select(*[f"`{n}`" for n in names])
+
+
 def unique_token() -> str:
     return uuid.uuid4().hex
