@@ -70,13 +70,13 @@ PREVIOUS_LOAD_BEFORE = dt.datetime(2026, 1, 1)
 def incremental_load(spark: SparkSession, lines: DataFrame, log_path: str, raw_root: str) -> DataFrame:
     """Load files not yet in the load log (and not repeats) into the raw tables.
 
-    New records are appended to ``<raw_root>/<target>`` and the loaded file
-    names to the log, which is written last; a re-run therefore loads
-    nothing new, and a run stopped before its log entry is redone by writing
-    the same batch folder again (no double load).
+    New records are appended to ``<raw_root>/<target>/batch=<id>`` and every
+    file seen -- loaded, or skipped as a repeat -- to the log, which is
+    written last.  A re-run therefore finds nothing new; a run stopped before
+    its log entry only leaves a batch folder that no log entry points to.
     """
     files = landing.file_summary(lines).select("file_name", "target_table", "landed_at")
-    loaded = spark.read.schema("file_name string, batch string").parquet(log_path) if is_written(spark, log_path) else None
+    loaded = spark.read.schema("file_name string, batch string, status string").parquet(log_path) if is_written(spark, log_path) else None
     repeats = landing.repeated_files(lines).select("file_name").withColumn("repeat", F.lit(True))
     todo = files.join(repeats, "file_name", "left").fillna(False, subset=["repeat"])
     if loaded is not None:
@@ -111,7 +111,9 @@ def incremental_load(spark: SparkSession, lines: DataFrame, log_path: str, raw_r
     )
     report_path = os.path.join(batch_dir, "_report")
     write_table(report, report_path)
-    new_files.select("file_name", F.lit(batch).alias("batch")).write.mode("append").parquet(log_path)
+    todo.select(
+        "file_name", F.lit(batch).alias("batch"), F.when(F.col("repeat"), "repeat").otherwise("loaded").alias("status")
+    ).write.mode("append").parquet(log_path)
     todo.unpersist()
     return spark.read.parquet(report_path)
 
@@ -124,10 +126,20 @@ def incremental_landing_load(spark: SparkSession, base_dir: str) -> DataFrame:
     log_path = os.path.join(root, "load_log")
     raw_root = os.path.join(root, "raw")
     earlier = lines.where(F.col("landed_at") < F.lit(PREVIOUS_LOAD_BEFORE))
-    write_table(earlier.select("file_name").distinct().withColumn("batch", F.lit("previous")), log_path)
+    write_table(
+        earlier.select("file_name").distinct().withColumns({"batch": F.lit("previous"), "status": F.lit("loaded")}), log_path
+    )
     return incremental_load(spark, lines, log_path, raw_root)
 
 
-def raw_table_from_batches(spark: SparkSession, raw_root: str, target: str) -> DataFrame:
-    """Everything loaded so far into one raw table."""
-    return spark.read.schema(raw_schema(RAW_COLUMNS[target]).add("batch", "string")).parquet(os.path.join(raw_root, target))
+def raw_table_from_batches(spark: SparkSession, raw_root: str, log_path: str, target: str) -> DataFrame:
+    """Everything loaded so far into one raw table.
+
+    Only batches recorded in the load log count, so a batch folder left by a
+    run that stopped before logging is never read (and is rewritten by the
+    retry under a new batch id).
+    """
+    schema = raw_schema(RAW_COLUMNS[target]).add("batch", "string")
+    batches = spark.read.schema("file_name string, batch string, status string").parquet(log_path).select("batch").distinct()
+    rows = spark.read.schema(schema).parquet(os.path.join(raw_root, target))
+    return rows.join(batches, "batch", "left_semi").select(*RAW_COLUMNS[target])
