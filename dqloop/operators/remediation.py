@@ -14,6 +14,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -186,6 +187,7 @@ def repair_table(
     rules: list[Rule],
     parents: dict[str, DataFrame],
     as_of: dt.date,
+    persisted: list | None = None,
 ) -> DataFrame:
     """Repair one table by its approved ``rules``; returns rows tagged by route.
 
@@ -193,6 +195,11 @@ def repair_table(
     repaired parents), then deduplication, then value fixes, each on the
     output of the previous step.  Quarantined and dropped rows keep their
     values; only kept rows receive value fixes.
+
+    The quarantine-tagged rows feed several branches (kept, quarantined, and
+    the duplicate search); when ``persisted`` is given they are tagged once,
+    persisted, and the DataFrame is appended to the list for the caller to
+    release after writing.
     """
     cols = df.columns
     quarantine_local = [r for r in rules if r.fix_kind == "QUARANTINE" and r.row_local]
@@ -215,6 +222,9 @@ def repair_table(
             .withColumn("__q", F.col("__q") | is_true(checks.any_mismatch_predicate()))
             .drop("__amt", "__pk", "__min", "__min_abs", "__max_abs")
         )
+    if persisted is not None and (quarantine_local or orphan or mismatch or dedup):
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(flagged)
     kept, quarantined = fixes.split(flagged, F.col("__q"))
     kept, quarantined = kept.select(*cols), quarantined.select(*cols)
     dropped = None
@@ -256,7 +266,10 @@ def apply_fixes(
         mine = [by_id[i] for i in sorted(approved) if by_id[i].source_table == source]
         path = repair.table_path(source)
         if not is_written(spark, path):
-            write_table(repair_table(tables[source], mine, parents, as_of), path, ["route"])
+            held: list = []
+            write_table(repair_table(tables[source], mine, parents, as_of, held), path, ["route"])
+            for df in held:
+                df.unpersist()
         parents[source] = repair.kept(spark, source)
     executed = plan_df.withColumn("executed", F.col("executed") | F.col("rule_id").isin(*sorted(approved)))
     return repair, executed
