@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqloop.operators.frames import combine_single_rows
+
 Completer = Callable[[list[str]], list]
 
 
@@ -103,4 +105,6 @@ def summary_facts(scores: DataFrame, issues: DataFrame) -> DataFrame:
             F.transform("t", lambda x: F.concat(x["table_name"], F.lit(" ("), x["health_score"].cast("string"), F.lit(")"))), ", "
         ).alias("table_scores")
     )
-    return overall.crossJoin(counts).crossJoin(listing)
+    return combine_single_rows(overall, counts, listing).select(
+        "overall_score", "open_issues", "critical_issues", "table_scores"
+    )

@@ -121,7 +121,9 @@ def apply_decisions(plan_df: DataFrame, latest: DataFrame) -> DataFrame:
         F.col("table_name").alias("__t"), F.col("issue_type").alias("__i"),
         F.col("decision").alias("__dec"), F.col("decision_id").alias("__did"),
     )
-    j = plan_df.join(F.broadcast(dec), (F.col("table_name") == F.col("__t")) & (F.col("issue_type") == F.col("__i")), "left")
+    # The plan has one row per rule; the decision side is left to adaptive
+    # execution, which broadcasts it only when its measured size is small.
+    j = plan_df.join(dec, (F.col("table_name") == F.col("__t")) & (F.col("issue_type") == F.col("__i")), "left")
     takes = F.col("requires_approval") & ~F.col("executed") & (F.col("approval_status") != "REJECTED") & F.col("__dec").isNotNull()
     return j.withColumns(
         {

@@ -11,6 +11,7 @@ from pyspark.sql.window import Window
 
 from dqloop.functions.severity import impact_level, severity_rank
 from dqloop.operators import checks, fixes, remediation
+from dqloop.operators.frames import combine_single_rows
 from dqloop.operators.rules import parents_first
 from dqloop.plans.context import load_inputs
 from dqloop.plans.cycle import start_run
@@ -187,7 +188,7 @@ def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         n_in = inp.tables[source].agg(F.count(F.lit(1)).alias("rows_in"))
         n_q = q.agg(F.count(F.lit(1)).alias("rows_quarantined"))
         parts.append(
-            n_in.crossJoin(n_q).select(
+            combine_single_rows(n_in, n_q).select(
                 F.lit(name).alias("table_name"), "rows_in", "rows_quarantined",
                 (F.col("rows_in") - F.col("rows_quarantined")).alias("rows_kept"),
             )

@@ -12,6 +12,7 @@ from dqloop.functions.ids import stable_id
 from dqloop.functions.severity import severity_rank
 from dqloop.functions.values import NULL_TOKENS, normalize
 from dqloop.operators import detect, scoring
+from dqloop.operators.frames import combine_single_rows
 from dqloop.plans.context import Inputs, load_inputs
 from dqloop.sources.storage import new_work_dir, write_table
 from dqloop.sources.tables import RAW_COLUMNS, REPORTED_NAME, read_raw_table
@@ -217,7 +218,7 @@ def headline_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = issues_of(inp).agg(
         F.count(F.lit(1)).alias("open_issues"), F.count_if(F.col("severity") == "CRITICAL").alias("critical_issues")
     )
-    return overall.crossJoin(counts).select(
+    return combine_single_rows(overall, counts).select(
         "overall_score", "overall_risk", F.col("open_issues").cast("bigint"), F.col("critical_issues").cast("bigint")
     )
 
