@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from dqloop.operators import checks
 from dqloop.operators.rules import Rule
+from dqloop.operators.frames import union_all
 
 RULE_META_SCHEMA = StructType(
     [
@@ -80,9 +81,7 @@ def scan_counts(tables: dict[str, DataFrame], rules: list[Rule], as_of: dt.date)
             else:
                 continue
             parts.append(n.select(F.lit(r.rule_id).alias("rule_id"), "affected_rows", F.lit(source).alias("source_table")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select("source_table", "rule_id", F.col("affected_rows").cast("bigint").alias("affected_rows"))
 
 
@@ -159,7 +158,5 @@ def failing_rows(
                 parts.append(shape(m, name, order_id=F.col("oid"), payment_amount=F.col("__amt"), order_amount=F.col("__min")))
     if not parts:
         raise ValueError("no rule of the requested kinds")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out

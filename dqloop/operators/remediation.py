@@ -25,6 +25,7 @@ from dqloop.functions.values import as_number, is_true
 from dqloop.operators import checks, fixes
 from dqloop.operators.rules import Rule, parents_first
 from dqloop.sources.storage import is_written, write_table
+from dqloop.operators.frames import union_all
 
 METHOD_ORDER = ("QUARANTINE", "DEDUP", "AUTO_FIX")
 ROUTES = ("kept", "quarantined", "dropped")
@@ -237,9 +238,7 @@ def repair_table(
     parts = [kept.withColumn("route", F.lit("kept")), quarantined.withColumn("route", F.lit("quarantined"))]
     if dropped is not None:
         parts.append(dropped.withColumn("route", F.lit("dropped")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -290,7 +289,5 @@ def repair_counts(spark: SparkSession, repair: Repair, rules: list[Rule]) -> Dat
                 F.count_if(F.col("route") == "dropped").alias("rows_dropped"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select("table_name", *[F.col(c).cast("bigint") for c in ("rows_in", "rows_kept", "rows_quarantined", "rows_dropped")])

@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 
 from dqloop.functions.severity import impact_level, severity_rank
 from dqloop.operators import checks, fixes, remediation
-from dqloop.operators.frames import combine_single_rows
+from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.operators.rules import parents_first
 from dqloop.plans.context import load_inputs
 from dqloop.plans.cycle import start_run
@@ -105,9 +105,7 @@ def _value_fix_job(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
         mine = [r for r in inp.rules if r.source_table == source and r.fix_kind == kind]
         if mine:
             parts.append(fixes.value_fix_changes(inp.tables[source], mine, inp.as_of))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -157,9 +155,7 @@ def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col(f"`{r.dedup_order_column}`").alias("order_value"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -193,9 +189,7 @@ def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
                 (F.col("rows_in") - F.col("rows_quarantined")).alias("rows_kept"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select("table_name", *[F.col(c).cast("bigint") for c in ("rows_in", "rows_quarantined", "rows_kept")])
 
 
@@ -232,9 +226,7 @@ def quarantine_orphans_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.count_if("__raw").alias("orphans_vs_raw_parent"), F.count_if("__rep").alias("orphans_vs_repaired_parent")
             ).select(F.lit(name).alias("table_name"), "*")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select(
         "table_name", F.col("orphans_vs_raw_parent").cast("bigint"), F.col("orphans_vs_repaired_parent").cast("bigint")
     )
@@ -257,9 +249,7 @@ def quarantine_amount_mismatches(spark: SparkSession, base_dir: str) -> DataFram
         append_quarantine(moved, root, r.source_table, inp.run_id)
         q = spark.read.parquet(os.path.join(root, f"{r.source_table}_quarantine")).where(F.col("run_id") == inp.run_id)
         parts.append(q.select(F.col(f"`{checks.key_column(child)}`").alias("row_key"), F.col(f"`{pkey}`").alias("order_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 

@@ -12,7 +12,7 @@ from dqloop.functions.ids import stable_id
 from dqloop.functions.severity import severity_rank
 from dqloop.functions.values import NULL_TOKENS, normalize
 from dqloop.operators import detect, scoring
-from dqloop.operators.frames import combine_single_rows
+from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.plans.context import Inputs, load_inputs
 from dqloop.sources.storage import new_work_dir, write_table
 from dqloop.sources.tables import RAW_COLUMNS, REPORTED_NAME, read_raw_table
@@ -51,9 +51,7 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(F.lit(REPORTED_NAME[src]).alias("table_name"), "total_rows")
         for src in RAW_COLUMNS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out
 
 
@@ -93,9 +91,7 @@ def normalize_null_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
                 "table_name", "s.column_name", "rows", "s.trimmed", "s.tokens_nulled", "s.nulls_after"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = union_all(parts)
     return out.select(
         "table_name", "column_name",
         *[F.col(c).cast("bigint").alias(c) for c in ("rows", "trimmed", "tokens_nulled", "nulls_after")],
