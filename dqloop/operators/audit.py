@@ -85,6 +85,16 @@ def run_events(issues: DataFrame, plan_df: DataFrame, before: DataFrame, after:
     return ev.unionByName(plan_events(plan_df)).unionByName(validation_events(before, after))
 
 
+def log_event(spark, agent: str, action: str, table_name: str | None, issue_type: str | None,
+              detail: str | None, actor: str = "SYSTEM") -> DataFrame:
+    """One caller-supplied event, shaped like the run's events (stamp it and
+    write it with the run's events or on its own)."""
+    return spark.createDataFrame(
+        [(agent, action, table_name, issue_type, detail, actor)],
+        "agent string, action string, table_name string, issue_type string, detail string, actor string",
+    )
+
+
 def stamp(events: DataFrame, run_id: str, event_time: Column) -> DataFrame:
     """Add log_id, run_id and one event time for the whole run."""
     return events.select(

@@ -134,26 +134,35 @@ def apply_decisions(plan_df: DataFrame, latest: DataFrame) -> DataFrame:
     ).drop("__t", "__i", "__dec", "__did")
 
 
+def decide(plan_df: DataFrame, where: Column | None, status: str) -> DataFrame:
+    """Record a reviewer's decision (APPROVED, REJECTED or PENDING) for the
+    unexecuted rows matching ``where`` (all of them when ``where`` is None)."""
+    if status not in ("APPROVED", "REJECTED", "PENDING"):
+        raise ValueError(f"unknown approval status {status!r}")
+    hit = ~F.col("executed") if where is None else (~F.col("executed") & is_true(where))
+    return plan_df.withColumn("approval_status", F.when(hit, F.lit(status)).otherwise(F.col("approval_status")))
+
+
 def approve_all(plan_df: DataFrame) -> DataFrame:
     """Approve every unexecuted row (a reviewer's blanket decision)."""
     return plan_df.withColumn("approval_status", F.when(~F.col("executed"), "APPROVED").otherwise(F.col("approval_status")))
 
 
-def order_columns(rules: list[Rule]) -> tuple[Column, Column]:
+def order_columns(rules: list[Rule], method_order: tuple[str, ...] = METHOD_ORDER) -> tuple[Column, Column]:
     """Sort keys for run order: parents-first table rank, then method rank."""
     tables = [name for name, _ in parents_first(rules)]
     trank = None
     for i, name in enumerate(tables):
         trank = F.when(F.col("table_name") == name, i) if trank is None else trank.when(F.col("table_name") == name, i)
     mrank = None
-    for i, m in enumerate(METHOD_ORDER):
+    for i, m in enumerate(method_order):
         mrank = F.when(F.col("fix_method") == m, i) if mrank is None else mrank.when(F.col("fix_method") == m, i)
-    return trank.otherwise(len(tables)), mrank.otherwise(len(METHOD_ORDER))
+    return trank.otherwise(len(tables)), mrank.otherwise(len(method_order))
 
 
-def runnable(plan_df: DataFrame, rules: list[Rule]) -> DataFrame:
+def runnable(plan_df: DataFrame, rules: list[Rule], method_order: tuple[str, ...] = METHOD_ORDER) -> DataFrame:
     """Approved, unexecuted rows with their run ``step`` (1, 2, ...)."""
-    trank, mrank = order_columns(rules)
+    trank, mrank = order_columns(rules, method_order)
     todo = plan_df.where((F.col("approval_status") == "APPROVED") & ~F.col("executed"))
     # The plan holds one row per rule, so a global ordering window is small.
     w = Window.orderBy(trank, mrank, F.col("rule_id"))
@@ -191,6 +200,7 @@ def repair_table(
     parents: dict[str, DataFrame],
     as_of: dt.date,
     persisted: list | None = None,
+    method_order: tuple[str, ...] = METHOD_ORDER,
 ) -> DataFrame:
     """Repair one table by its approved ``rules``; returns rows tagged by route.
 
@@ -199,6 +209,10 @@ def repair_table(
     output of the previous step.  Quarantined and dropped rows keep their
     values; only kept rows receive value fixes.
 
+    ``method_order`` may put DEDUP before QUARANTINE: duplicates are then
+    resolved on the whole table first and quarantine judges only survivors.
+    Value fixes always run last.
+
     The quarantine-tagged rows feed several branches (kept, quarantined, and
     the duplicate search); when ``persisted`` is given they are tagged once,
     persisted, and the DataFrame is appended to the list for the caller to
@@ -211,6 +225,13 @@ def repair_table(
     dedup = [r for r in rules if r.fix_kind == "DEDUP"]
     values = [r for r in rules if r.fix_kind in fixes.VALUE_FIX_KINDS]
 
+    dedup_first = method_order.index("DEDUP") < method_order.index("QUARANTINE")
+    dropped = None
+    if dedup_first:
+        for r in dedup:
+            df, d = fixes.dedup_keep_first(df, r.source_column, r.dedup_order_column)
+            dropped = d if dropped is None else dropped.unionByName(d)
+        dedup = []
     flagged = df.withColumn("__q", fixes.quarantine_predicate(quarantine_local, as_of))
     for i, r in enumerate(orphan):
         flagged = checks.orphan_flags(flagged, r.source_column, parents[r.ref_table], r.ref_column, f"__o{i}")
@@ -230,7 +251,6 @@ def repair_table(
         persisted.append(flagged)
     kept, quarantined = fixes.split(flagged, F.col("__q"))
     kept, quarantined = kept.select(*cols), quarantined.select(*cols)
-    dropped = None
     for r in dedup:
         kept, d = fixes.dedup_keep_first(kept, r.source_column, r.dedup_order_column)
         dropped = d if dropped is None else dropped.unionByName(d)
@@ -249,6 +269,7 @@ def apply_fixes(
     rules: list[Rule],
     as_of: dt.date,
     out_dir: str,
+    method_order: tuple[str, ...] = METHOD_ORDER,
 ) -> tuple[Repair, DataFrame]:
     """Apply the plan's approved, unexecuted fixes, parents first.
 
@@ -258,7 +279,7 @@ def apply_fixes(
     resumes; inputs are never modified.  Applying an executed plan again
     finds nothing to run and keeps every row.
     """
-    todo = runnable(plan_df, rules).select("rule_id").collect()  # one row per rule at most
+    todo = runnable(plan_df, rules, method_order).select("rule_id").collect()  # one row per rule at most
     approved = {row["rule_id"] for row in todo}
     by_id = {r.rule_id: r for r in rules}
     repair = Repair(out_dir, {src: StructType(list(df.schema.fields)) for src, df in tables.items()})
@@ -268,7 +289,7 @@ def apply_fixes(
         path = repair.table_path(source)
         if not is_written(spark, path):
             held: list = []
-            write_table(repair_table(tables[source], mine, parents, as_of, held), path, ["route"])
+            write_table(repair_table(tables[source], mine, parents, as_of, held, method_order), path, ["route"])
             for df in held:
                 df.unpersist()
         parents[source] = repair.kept(spark, source)
