@@ -9,8 +9,11 @@ not depend on partitioning.  It is planned without a window over the key, so
 that a hot key (for example the NULL group) never has to be sorted in one
 task: keys seen twice or more are found with a partially aggregated count;
 the survivor of each such key is a ``min`` over a sort-key struct (also
-partially aggregated); and the losers are the group's rows minus one copy of
-the survivor (``exceptAll``, which aggregates by full row).
+partially aggregated).  The losers are the group's rows that differ from the
+survivor, plus all but one of the copies equal to it.  Those copies are
+identical, so they are counted (again partially aggregated) and re-emitted
+in chunks spread over many tasks -- a group of copies holding a third of the
+table is never produced by a single task.
 """
 
 from __future__ import annotations
@@ -94,11 +97,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
     return left[f"`{key}`"].eqNullSafe(right[f"`{key}`"])
 
 
-def dedup_keep_first(df: DataFrame, key: str, order_col: str) -> tuple[DataFrame, DataFrame]:
+COPY_CHUNK = 1 << 16
+
+
+def dedup_keep_first(
+    df: DataFrame, key: str, order_col: str, copy_chunk: int = COPY_CHUNK
+) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into (kept, dropped): one survivor per key value.
 
     All NULL keys form one group.  ``kept`` has one row per distinct key;
-    ``kept`` plus ``dropped`` is exactly the input.
+    ``kept`` plus ``dropped`` is exactly the input.  ``copy_chunk`` bounds
+    how many dropped copies of one survivor a single task emits.
     """
     cols = df.columns
     dup_keys = df.groupBy(_c(key)).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(_c(key))
@@ -116,8 +125,29 @@ def dedup_keep_first(df: DataFrame, key: str, order_col: str) -> tuple[DataFrame
     )
     winners = in_dups.groupBy(_c(key).alias("__key")).agg(F.min(sort_key).alias("__s"))
     survivors = winners.select(*[F.col(f"__s.v{tie_cols.index(c)}").alias(c) for c in cols])
-    dropped = in_dups.exceptAll(survivors)
     kept = singles.unionByName(survivors)
+
+    row = F.struct(*[_c(c) for c in cols])
+    best = F.struct(*[F.col(f"__s.v{tie_cols.index(c)}").alias(c) for c in cols])
+    compared = in_dups.join(winners, _c(key).eqNullSafe(F.col("__key")), "inner").withColumn("__same", row.eqNullSafe(best))
+    differ = compared.where(~F.col("__same")).select(*cols)
+    copies = (
+        compared.where(F.col("__same"))
+        .groupBy("__key")
+        .agg(F.count(F.lit(1)).alias("__n"), F.first(best).alias("__row"))
+        .where("__n > 1")
+    )
+    extra = F.col("__n") - 1
+    chunks = copies.select(
+        "__row", extra.alias("__extra"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), ((extra - 1) / F.lit(copy_chunk)).cast("bigint"))).alias("__chunk"),
+    )
+    spread = chunks.repartition(F.col("__row"), F.col("__chunk"))
+    sized = F.least(F.lit(copy_chunk).cast("bigint"), F.col("__extra") - F.col("__chunk") * copy_chunk)
+    regenerated = spread.select("__row", F.explode(F.sequence(F.lit(1).cast("bigint"), sized)).alias("__i")).select(
+        *[F.col(f"__row.`{c}`").alias(c) for c in cols]
+    )
+    dropped = differ.unionByName(regenerated)
     return kept, dropped
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dqloop.operators.detect import rules_frame, scan_counts
 from dqloop.operators.rules import Rule, rules_from_frame, tables_in_rule_order
-from dqloop.sources.storage import ensure_checkpoint_dir
+from dqloop.sources.storage import materialize, new_work_dir
 from dqloop.sources.tables import read_raw_tables, read_table
 
 # Reference date for "future" checks used by the bundled jobs.
@@ -46,12 +47,13 @@ class Inputs:
     def stats(self) -> DataFrame:
         """Per-rule failing-row counts and row counts, computed once per run.
 
-        The result has one row per rule and table; it is checkpointed so the
-        scans behind it run once however many reports read it.
+        The result has one row per rule and table; it is written to the
+        shared work folder and read back, so the scans behind it run once
+        however many reports read it.
         """
         if self._stats is None:
-            ensure_checkpoint_dir(self.spark)
-            self._stats = scan_counts(self.tables, self.rules, self.as_of).checkpoint(eager=True)
+            path = os.path.join(new_work_dir(self.spark, "scan-stats"), "stats")
+            self._stats = materialize(self.spark, scan_counts(self.tables, self.rules, self.as_of), path)
         return self._stats
 
 
