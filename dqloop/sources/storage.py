@@ -18,13 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_ROOT: dict[int, str] = {}
 
 
-def _has_files(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return False
-    local = path[5:] if path.startswith("file:") else path
-    return os.path.isdir(local)
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -67,6 +60,14 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file (on any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full refresh of a table at ``path``."""
     w = df.write.mode("overwrite")
