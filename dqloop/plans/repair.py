@@ -281,10 +281,17 @@ def governance_recording(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def full_quality_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+def full_quality_cycle(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole loop, every stage written; per table before/after scores,
-    repair counts and rules still failing after repair."""
-    return start_run(spark, base_dir, "cycle").run_all()
+    repair counts and rules still failing after repair.
+
+    Pass the ``out_dir`` of a run that stopped to resume it: finished stages
+    are read back instead of recomputed, and the outputs are the same.
+    """
+    run = start_run(spark, base_dir, "cycle")
+    if out_dir is not None:
+        run.out_dir = out_dir
+    return run.run_all()
 
 
 def plan_review_view(spark: SparkSession, base_dir: str) -> DataFrame:

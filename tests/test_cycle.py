@@ -110,3 +110,14 @@ def test_orphan_after_parent_quarantine_shows_in_validation(spark, pack, scratch
 
     stats = {r.rule_id: r.affected_rows for r in detect.scan_counts(kept, run.inp.rules, AS_OF).collect()}
     assert stats["R09"] == 5  # three unknown customers plus two whose customer was quarantined
+
+
+def test_full_cycle_job_resumes_in_a_given_folder(spark, data_root, scratch):
+    from dqloop.plans.repair import full_quality_cycle
+
+    base = os.path.join(data_root, "sf0.001")
+    first = sorted(tuple(r) for r in full_quality_cycle(spark, base, out_dir=scratch).collect())
+    again = sorted(tuple(r) for r in full_quality_cycle(spark, base, out_dir=scratch).collect())
+    assert again == first
+    log = spark.read.parquet(os.path.join(scratch, "dq_governance_log"))
+    assert log.count() == log.select("log_id").distinct().count()
