@@ -85,7 +85,7 @@ def with_overall(scores: DataFrame, overall_name: str = "OVERALL") -> DataFrame:
 
 
 def finish_volume(scores: DataFrame) -> DataFrame:
-    """Contract shape of volume scores (total_penalty as double)."""
+    """Published shape of volume scores (total_penalty as double)."""
     return scores.select(
         "table_name", F.col("total_penalty_dec").cast("double").alias("total_penalty"), "health_score", "business_risk"
     )
