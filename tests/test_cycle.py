@@ -121,3 +121,17 @@ def test_full_cycle_job_resumes_in_a_given_folder(spark, data_root, scratch):
     assert again == first
     log = spark.read.parquet(os.path.join(scratch, "dq_governance_log"))
     assert log.count() == log.select("log_id").distinct().count()
+
+
+def test_results_do_not_depend_on_partitioning_and_scores_stay_in_range(spark, pack, scratch):
+    outs = []
+    for parts in (1, 5):
+        tables = {k: v.repartition(parts) for k, v in sample_tables(spark).items()}
+        inp = Inputs(spark, "sample", tables, pack, AS_OF, "run-p")
+        run = QualityRun(inp, os.path.join(scratch, f"p{parts}"), None, "all")
+        counts = rows(run.repair_counts())
+        kept = {src: rows(run.repair().kept(spark, src)) for src in tables}
+        scores = rows(run.scores(), "table_name", "health_score")
+        assert all(0 <= s <= 100 for _, s in scores)
+        outs.append((counts, kept, scores))
+    assert outs[0] == outs[1]
