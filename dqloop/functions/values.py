@@ -41,17 +41,17 @@ def strip_spaces(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
-def normalize(c: Column | str) -> Column:
+def normalize(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Trimmed value, or NULL for a null token."""
     t = strip_spaces(c)
-    return F.when(~t.isin(*NULL_TOKENS), t)
+    return F.when(~t.isin(*tokens), t)
 
 
-def normalize_frame(df: DataFrame) -> DataFrame:
+def normalize_frame(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Normalize every string column in place, keeping names and order."""
     return df.select(
         *[
-            normalize(F.col(f"`{f.name}`")).alias(f.name)
+            normalize(F.col(f"`{f.name}`"), tokens).alias(f.name)
             if isinstance(f.dataType, StringType)
             else F.col(f"`{f.name}`")
             for f in df.schema.fields

@@ -83,23 +83,48 @@ def rules_from_frame(rules_df: DataFrame) -> list[Rule]:
     return out
 
 
-def rule_failure(rule: Rule, as_of: dt.date) -> Column:
-    """Row-local failure predicate of a rule (true = the row fails).
+# Row-local checks on one column.  Each returns a predicate that is true when
+# the row fails, never NULL (unknown reads as pass).
 
-    Unknown is read as pass, so the predicate is never NULL.
-    """
+def fails_not_null(c: Column) -> Column:
+    """Fails when the value is NULL."""
+    return c.isNull()
+
+
+def fails_pattern(c: Column, pattern: str) -> Column:
+    """Fails when the value is not NULL and the whole value does not match."""
+    return is_true(c.isNotNull() & ~full_match(c, pattern))
+
+
+def fails_in_set(c: Column, values: tuple[str, ...]) -> Column:
+    """Fails when the value is NULL or not exactly one of ``values``."""
+    return c.isNull() | ~is_true(c.isin(*values))
+
+
+def fails_non_negative(c: Column, scale: int = 0) -> Column:
+    """Fails when the value is a number that rounds (to ``scale``) below zero."""
+    return is_true(as_number(c, scale) < 0)
+
+
+def fails_not_future(c: Column, as_of: dt.date) -> Column:
+    """Fails when the value is a valid date strictly after ``as_of``."""
+    return is_true(as_date(c) > F.lit(as_of))
+
+
+def rule_failure(rule: Rule, as_of: dt.date) -> Column:
+    """Row-local failure predicate of a rule (true = the row fails)."""
     c = F.col(f"`{rule.source_column}`")
     kind = rule.check_kind
     if kind == "NOT_NULL":
-        return c.isNull()
+        return fails_not_null(c)
     if kind == "PATTERN":
-        return is_true(c.isNotNull() & ~full_match(c, rule.pattern))
+        return fails_pattern(c, rule.pattern)
     if kind == "IN_SET":
-        return c.isNull() | ~is_true(c.isin(*(rule.allowed_values or ())))
+        return fails_in_set(c, rule.allowed_values or ())
     if kind == "NON_NEGATIVE":
-        return is_true(as_number(c) < 0)
+        return fails_non_negative(c)
     if kind == "NOT_FUTURE":
-        return is_true(as_date(c) > F.lit(as_of))
+        return fails_not_future(c, as_of)
     raise ValueError(f"{rule.rule_id}: {kind} is not a row-local check")
 
 
