@@ -83,6 +83,7 @@ def plan(spark: SparkSession, issues: DataFrame, rules: list[Rule], run_id: str)
             "fix_method", "fix_kind", "fix_description", "confidence", "risk_level", "requires_approval",
             F.lit("PENDING").alias("approval_status"),
             F.lit(None).cast("string").alias("decision_id"),
+            F.lit(None).cast("string").alias("decided_by"),
             F.lit(False).alias("executed"),
         )
     )
@@ -113,14 +114,15 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 
 
 def apply_decisions(plan_df: DataFrame, latest: DataFrame) -> DataFrame:
-    """Rows needing review take their pair's current decision (exact names).
+    """Rows needing review take their pair's current decision (exact names),
+    recording the decision id and who decided.
 
     Rows without a decision stay as they are; rows that need no review,
     executed rows and REJECTED rows are never changed.
     """
     dec = latest.select(
         F.col("table_name").alias("__t"), F.col("issue_type").alias("__i"),
-        F.col("decision").alias("__dec"), F.col("decision_id").alias("__did"),
+        F.col("decision").alias("__dec"), F.col("decision_id").alias("__did"), F.col("decided_by").alias("__by"),
     )
     # The plan has one row per rule; the decision side is left to adaptive
     # execution, which broadcasts it only when its measured size is small.
@@ -130,8 +132,9 @@ def apply_decisions(plan_df: DataFrame, latest: DataFrame) -> DataFrame:
         {
             "approval_status": F.when(takes, F.col("__dec")).otherwise(F.col("approval_status")),
             "decision_id": F.when(takes, F.col("__did")).otherwise(F.col("decision_id")),
+            "decided_by": F.when(takes, F.col("__by")).otherwise(F.col("decided_by")),
         }
-    ).drop("__t", "__i", "__dec", "__did")
+    ).drop("__t", "__i", "__dec", "__did", "__by")
 
 
 def decide(plan_df: DataFrame, where: Column | None, status: str) -> DataFrame:

@@ -33,7 +33,10 @@ def _plan(spark):
         [(r.rule_id, r.issue_type, r.table_name, r.fix_method, r.requires_approval) for r in _rules()],
         "rule_id string, issue_type string, table_name string, fix_method string, requires_approval boolean",
     )
-    return plan.withColumns({"approval_status": F.lit("PENDING"), "decision_id": F.lit(None).cast("string"), "executed": F.lit(False)})
+    return plan.withColumns({
+        "approval_status": F.lit("PENDING"), "decision_id": F.lit(None).cast("string"),
+        "decided_by": F.lit(None).cast("string"), "executed": F.lit(False),
+    })
 
 
 def test_method_order_changes_which_duplicate_survives(spark, scratch):
