@@ -4,7 +4,6 @@ exact results when one key holds a third of the rows."""
 
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from dqloop.operators import checks, detect, fixes
