@@ -95,6 +95,21 @@ def log_event(spark, agent: str, action: str, table_name: str | None, issue_type
     )
 
 
+LOG_SCHEMA = (
+    "log_id string, event_time timestamp, agent string, action string, table_name string, "
+    "issue_type string, detail string, actor string"
+)
+
+
+def read_log(spark, path: str) -> DataFrame:
+    """The audit log: every run's events, one slice per run id."""
+    from pyspark.sql.types import StructType
+
+    from dqloop.sources.storage import read_slices
+
+    return read_slices(spark, path, StructType.fromDDL(LOG_SCHEMA), "run_id")
+
+
 def stamp(events: DataFrame, run_id: str, event_time: Column) -> DataFrame:
     """Add log_id, run_id and one event time for the whole run."""
     return events.select(

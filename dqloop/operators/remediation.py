@@ -24,7 +24,7 @@ from dqloop.functions.ids import stable_id
 from dqloop.functions.values import as_number, is_true
 from dqloop.operators import checks, fixes
 from dqloop.operators.rules import Rule, parents_first
-from dqloop.sources.storage import is_written, write_table
+from dqloop.sources.storage import latest_attempt, write_attempt
 from dqloop.operators.frames import union_all
 
 METHOD_ORDER = ("QUARANTINE", "DEDUP", "AUTO_FIX")
@@ -187,8 +187,8 @@ class Repair:
         return os.path.join(self.out_dir, "repaired", source)
 
     def routed(self, spark: SparkSession, source: str) -> DataFrame:
-        schema = self.schemas[source].add("route", "string")
-        return spark.read.schema(schema).parquet(self.table_path(source))
+        schema = StructType(list(self.schemas[source].fields)).add("route", "string")
+        return spark.read.schema(schema).parquet(latest_attempt(spark, self.table_path(source)))
 
     def route(self, spark: SparkSession, source: str, route: str) -> DataFrame:
         return self.routed(spark, source).where(F.col("route") == route).drop("route")
@@ -290,9 +290,9 @@ def apply_fixes(
     for _, source in parents_first(rules):
         mine = [by_id[i] for i in sorted(approved) if by_id[i].source_table == source]
         path = repair.table_path(source)
-        if not is_written(spark, path):
+        if latest_attempt(spark, path) is None:
             held: list = []
-            write_table(repair_table(tables[source], mine, parents, as_of, held, method_order), path, ["route"])
+            write_attempt(repair_table(tables[source], mine, parents, as_of, held, method_order), path, ["route"])
             for df in held:
                 df.unpersist()
         parents[source] = repair.kept(spark, source)

@@ -18,7 +18,7 @@ from dqloop.operators import audit, detect, remediation, scoring, validation
 from dqloop.operators.remediation import Repair
 from dqloop.plans.context import AS_OF, Inputs, load_inputs
 from dqloop.plans.scan import with_issue_ids
-from dqloop.sources.storage import is_written, new_work_dir, replace_slices, stage, write_table
+from dqloop.sources.storage import latest_attempt, new_work_dir, read_slices, stage, write_slice
 from dqloop.sources.tables import read_table
 
 
@@ -37,6 +37,7 @@ class QualityRun:
         self.decisions = decisions
         self.approval = approval
         self._repair: Repair | None = None
+        self._executed: DataFrame | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
@@ -95,14 +96,13 @@ class QualityRun:
             repair, executed = remediation.apply_fixes(
                 self.spark, self.inp.tables, self.approved_plan(), self.inp.rules, self.inp.as_of, self.path("apply")
             )
-            if not is_written(self.spark, self.path("dq_remediation_plan_executed")):
-                write_table(executed, self.path("dq_remediation_plan_executed"))
+            self._executed = self._stage("dq_remediation_plan_executed", lambda: executed)
             self._repair = repair
         return self._repair
 
     def executed_plan(self) -> DataFrame:
         self.repair()
-        return self.spark.read.parquet(self.path("dq_remediation_plan_executed"))
+        return self._executed
 
     def repair_counts(self) -> DataFrame:
         return self._stage("repair_counts", lambda: remediation.repair_counts(self.spark, self.repair(), self.inp.rules))
@@ -132,12 +132,14 @@ class QualityRun:
         )
 
     def history(self) -> DataFrame:
-        """Scores stored under BEFORE/AFTER labels, replacing each label's old rows."""
+        """Scores stored under BEFORE/AFTER labels; writing a label again
+        replaces that label's rows."""
         path = self.path("dq_health_history")
-        if not is_written(self.spark, path):
-            replace_slices(validation.labelled(self.scores(), validation.BEFORE), path, ["run_label"])
-            replace_slices(validation.labelled(self.after_scores(), validation.AFTER), path, ["run_label"])
-        return self.spark.read.parquet(path)
+        for label, scores in ((validation.BEFORE, self.scores), (validation.AFTER, self.after_scores)):
+            if latest_attempt(self.spark, os.path.join(path, f"run_label={label}")) is None:
+                write_slice(validation.labelled(scores(), label).drop("run_label"), path, "run_label", label)
+        schema = validation.labelled(self.scores(), validation.BEFORE).drop("run_label").schema
+        return read_slices(self.spark, path, schema, "run_label")
 
     def comparison(self) -> DataFrame:
         self.history()
@@ -148,8 +150,9 @@ class QualityRun:
         """This run's events, written into the audit log partition of the run."""
         path = log_path or self.path("dq_governance_log")
         events = audit.run_events(self.issues(), self.executed_plan(), self.scores(), self.after_scores(), analysis)
-        replace_slices(audit.stamp(events, self.inp.run_id, F.current_timestamp()), path, ["run_id"])
-        return self.spark.read.parquet(path).where(F.col("run_id") == self.inp.run_id)
+        stamped = audit.stamp(events, self.inp.run_id, F.current_timestamp()).drop("run_id")
+        write_slice(stamped, path, "run_id", self.inp.run_id)
+        return audit.read_log(self.spark, path).where(F.col("run_id") == self.inp.run_id)
 
     def run_all(self) -> DataFrame:
         """Every stage in order; returns the per-table summary."""

@@ -15,7 +15,7 @@ from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.operators.rules import parents_first
 from dqloop.plans.context import load_inputs
 from dqloop.plans.cycle import start_run
-from dqloop.sources.storage import is_written, new_work_dir, replace_slices, write_table
+from dqloop.sources.storage import is_written, new_work_dir, read_slices, write_slice, write_table
 from dqloop.sources.tables import read_table
 
 
@@ -166,7 +166,13 @@ def _quarantine_split(inp, source: str):
 
 def append_quarantine(df: DataFrame, quarantine_root: str, source: str, run_id: str) -> None:
     """Append rows to ``<source>_quarantine``; a repeated run replaces its own slice."""
-    replace_slices(df.withColumn("run_id", F.lit(run_id)), os.path.join(quarantine_root, f"{source}_quarantine"), ["run_id"])
+    write_slice(df, os.path.join(quarantine_root, f"{source}_quarantine"), "run_id", run_id)
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str, source: str, schema, run_id: str) -> DataFrame:
+    """This run's rows of ``<source>_quarantine``."""
+    table = os.path.join(quarantine_root, f"{source}_quarantine")
+    return read_slices(spark, table, schema, "run_id").where(F.col("run_id") == run_id)
 
 
 def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +186,7 @@ def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         if not has_rule:
             continue
         append_quarantine(moved, root, source, inp.run_id)
-        q = spark.read.parquet(os.path.join(root, f"{source}_quarantine")).where(F.col("run_id") == inp.run_id)
+        q = read_quarantine(spark, root, source, inp.tables[source].schema, inp.run_id)
         n_in = inp.tables[source].agg(F.count(F.lit(1)).alias("rows_in"))
         n_q = q.agg(F.count(F.lit(1)).alias("rows_quarantined"))
         parts.append(
@@ -247,7 +253,7 @@ def quarantine_amount_mismatches(spark: SparkSession, base_dir: str) -> DataFram
         joined = checks.reconcile_join(child, r, parent).where(checks.any_mismatch_predicate())
         moved = joined.select(*child.columns)
         append_quarantine(moved, root, r.source_table, inp.run_id)
-        q = spark.read.parquet(os.path.join(root, f"{r.source_table}_quarantine")).where(F.col("run_id") == inp.run_id)
+        q = read_quarantine(spark, root, r.source_table, child.schema, inp.run_id)
         parts.append(q.select(F.col(f"`{checks.key_column(child)}`").alias("row_key"), F.col(f"`{pkey}`").alias("order_id")))
     out = union_all(parts)
     return out

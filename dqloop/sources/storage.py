@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StringType, StructType
 
 _LOCAL_ROOT: dict[int, str] = {}
 
@@ -100,13 +102,64 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
     return spark.read.parquet(path)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def latest_attempt(spark: SparkSession, path: str) -> str | None:
+    """The newest completed write attempt under ``path``, if any.
+
+    Writes that may be repeated (a resumed stage, a replaced slice, a replayed
+    micro-batch) go to a new ``attempt=...`` folder each time instead of
+    overwriting, so nothing written earlier is ever deleted; readers take the
+    newest attempt that completed.
+    """
+    done = [c for c in child_folders(spark, path) if c.startswith("attempt=") and is_written(spark, os.path.join(path, c))]
+    return os.path.join(path, done[-1]) if done else None
+
+
+def write_attempt(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new attempt under ``path``; returns the attempt folder."""
+    target = os.path.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    return target
+
+
 def stage(spark: SparkSession, path: str, compute, partition_by: list[str] | None = None) -> DataFrame:
     """Resumable stage: reuse a finished write at ``path``, else compute it."""
-    if not is_written(spark, path):
+    done = latest_attempt(spark, path)
+    if done is None:
         df = compute()
-        write_table(df, path, partition_by)
-        return read_back(spark, path, df.schema, partition_by)
-    return spark.read.parquet(path)
+        done = write_attempt(df, path, partition_by)
+        return read_back(spark, done, df.schema, partition_by)
+    return spark.read.parquet(done)
+
+
+def write_slice(df: DataFrame, root: str, key: str, value) -> str:
+    """Write (or replace) the slice ``key=value`` of a sliced table."""
+    return write_attempt(df, os.path.join(root, f"{key}={value}"))
+
+
+def read_slices(spark: SparkSession, root: str, schema, key: str, key_type: str = "string") -> DataFrame:
+    """Every slice of a sliced table, each from its newest completed attempt."""
+    paths = [p for p in (latest_attempt(spark, os.path.join(root, c)) for c in child_folders(spark, root)) if p]
+    kinds = {"string": StringType(), "bigint": LongType()}
+    full = StructType(list(schema.fields)).add(key, kinds[key_type]).add("attempt", StringType())
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.option("basePath", root).schema(full).parquet(*paths).drop("attempt")
 
 
 def read_back(spark: SparkSession, path: str, schema, partition_by: list[str] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dqloop.operators import remediation
+from dqloop.operators import audit, remediation
 from dqloop.operators.rules import rules_from_frame
 from dqloop.plans.context import Inputs
 from dqloop.plans.cycle import QualityRun
@@ -66,7 +66,7 @@ def test_restart_reuses_stages_and_adds_no_duplicate_events(spark, pack, scratch
     again = new_run(spark, pack, scratch)
     assert sorted(again.run_all().collect()) == sorted(first)
     again.audit_log()
-    log = spark.read.parquet(os.path.join(scratch, "dq_governance_log"))
+    log = audit.read_log(spark, os.path.join(scratch, "dq_governance_log"))
     assert log.count() == log.select("log_id").distinct().count() == 64
 
 
@@ -119,7 +119,7 @@ def test_full_cycle_job_resumes_in_a_given_folder(spark, data_root, scratch):
     first = sorted(tuple(r) for r in full_quality_cycle(spark, base, out_dir=scratch).collect())
     again = sorted(tuple(r) for r in full_quality_cycle(spark, base, out_dir=scratch).collect())
     assert again == first
-    log = spark.read.parquet(os.path.join(scratch, "dq_governance_log"))
+    log = audit.read_log(spark, os.path.join(scratch, "dq_governance_log"))
     assert log.count() == log.select("log_id").distinct().count()
 
 
