@@ -4,6 +4,7 @@ validation, audit and the views a reviewer reads."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.operators.rules import parents_first
 from dqloop.plans.context import load_inputs
 from dqloop.plans.cycle import start_run
-from dqloop.sources.storage import is_written, new_work_dir, read_slices, write_slice, write_table
+from dqloop.sources.storage import child_folders, is_written, new_work_dir, read_slices, write_slice, write_table
 from dqloop.sources.tables import read_table
 
 
@@ -49,32 +50,28 @@ def steward_decision_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_decisions(spark: SparkSession, latest: DataFrame, table: str) -> DataFrame:
     """Merge ``latest`` into the current-decision table at ``table``.
 
-    Each version is written to a new folder (``v<n>``), so readers of the old
-    version are never disturbed; the newest complete version is current.
+    Each version is written to a new folder (``v<n>-<id>``), so readers of the
+    old version are never disturbed and nothing is overwritten; the newest
+    complete version is current.
     """
     versions = _versions(spark, table)
     merged = latest
     if versions:
-        old = spark.read.parquet(os.path.join(table, f"v{versions[-1]}"))
-        merged = remediation.latest_decisions(
-            old.unionByName(latest).withColumn("decided_at", F.col("decided_at"))
-        )
-    path = os.path.join(table, f"v{(versions[-1] + 1) if versions else 1}")
+        old = spark.read.parquet(os.path.join(table, versions[-1][1]))
+        merged = remediation.latest_decisions(old.unionByName(latest))
+    number = (versions[-1][0] + 1) if versions else 1
+    path = os.path.join(table, f"v{number:06d}-{uuid.uuid4().hex[:8]}")
     write_table(merged, path)
     return spark.read.parquet(path)
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(table)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Complete versions of a versioned table as (number, folder), oldest first."""
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and is_written(spark, st.getPath().toString()):
-            out.append(int(name[1:]))
+    for name in child_folders(spark, table):
+        number = name[1:].split("-", 1)[0]
+        if name.startswith("v") and number.isdigit() and is_written(spark, os.path.join(table, name)):
+            out.append((int(number), name))
     return sorted(out)
 
 

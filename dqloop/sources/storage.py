@@ -78,16 +78,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def replace_slices(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace only the partitions of ``by`` present in ``df`` (others stay)."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

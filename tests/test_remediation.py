@@ -102,3 +102,25 @@ def test_csv_rows_do_not_depend_on_pruned_columns(spark, scratch):
     assert rejected.count() == 2
     assert records.select("customer_id").count() == records.count() == 3
     assert read_raw_csv(spark, path, cols).count() == 5
+
+
+def test_decision_table_upserts_into_new_versions(spark, scratch):
+    import datetime as dt
+
+    from dqloop.plans.repair import upsert_decisions
+
+    t = dt.datetime(2026, 7, 1, 9, 0)
+    # made-up reviewer decisions for the test
+    first = spark.createDataFrame(
+        [("D1", "ORDERS", "DUP_ORDER", "APPROVED", "a", t, None)],
+        "decision_id string, table_name string, issue_type string, decision string, decided_by string, "
+        "decided_at timestamp_ntz, note string",
+    )
+    later = first.withColumns({"decision_id": F.lit("D2"), "decision": F.lit("REJECTED"),
+                               "decided_at": F.lit(t + dt.timedelta(days=1)).cast("timestamp_ntz")})
+    table = os.path.join(scratch, "current")
+    v1 = upsert_decisions(spark, remediation.latest_decisions(first), table)
+    v2 = upsert_decisions(spark, remediation.latest_decisions(later), table)
+    assert rows(v1, "decision_id", "decision") == [("D1", "APPROVED")]
+    assert rows(v2, "decision_id", "decision") == [("D2", "REJECTED")]
+    assert len(os.listdir(table)) == 2
