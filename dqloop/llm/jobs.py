@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqloop.llm import language
 from dqloop.llm.byte_pairs import encoder
 from dqloop.llm.exact_dedup import duplicate_groups
 from dqloop.llm.mixing import mix
@@ -57,3 +58,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow or block every page's url."""
     model = train(labelled_urls(spark))
     return judge(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES, model).drop("url")
+
+
+def _fold(parts: int) -> Column:
+    """Deals documents into folds by their id."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, from a model that has not seen a quarter of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    predicted = language.predictor(language.train(docs.where("NOT held_out")))
+    return docs.select("doc_id", "held_out", predicted("text").alias("p")).select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
