@@ -15,6 +15,7 @@ from dqloop.llm import language
 from dqloop.llm.byte_pairs import encoder
 from dqloop.llm.exact_dedup import duplicate_groups
 from dqloop.llm.mixing import mix
+from dqloop.llm.near_dedup import near_duplicate_groups
 from dqloop.llm.quality import quality
 from dqloop.llm.sharding import build_directory, hash_bits, look_up
 from dqloop.llm.url_filter import judge, labelled_urls, train
@@ -70,3 +71,8 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
     predicted = language.predictor(language.train(docs.where("NOT held_out")))
     return docs.select("doc_id", "held_out", predicted("text").alias("p")).select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its group of near duplicates and whether it stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents")).drop("row")
