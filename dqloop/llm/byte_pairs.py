@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a queue of merge ranks.
 
 The merges that are possible in a pre-token wait in one bucket per rank.  A
-bitmap of the buckets in use, with a bitmap of its words above it and so on,
-gives the lowest rank by find-first-set, so a pre-token of n bytes takes O(n)
-queue steps however long it is.  The pre-token is a linked list; a queued
+bitmap of the buckets in use, and above it one of its 64-bit words in use, give
+the lowest rank by find-first-set, so a pre-token of n bytes takes O(n) queue
+steps however long it is.  The pre-token is a linked list; a queued
 position whose pair has changed since is skipped when its turn comes.
 """
 
@@ -13,6 +13,7 @@ import base64
 import functools
 import hashlib
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,54 +24,13 @@ from pyspark.sql import functions as F
 
 #: Cuts a text into pre-tokens; merges never cross them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens of at most so many bytes are remembered, up to so many of them in a worker.
-CACHED_BYTES, CACHED_TOKENS = 64, 200_000
+#: Pre-tokens of at most so many bytes are remembered, up to so many of them in a worker (about 200 bytes each).
+CACHED_BYTES, CACHED_TOKENS = 32, 700_000
+#: Texts whose tokens are returned together.
+TEXTS_AT_ONCE = 500
 SCHEMA = "ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-class RankQueue:
-    """Positions in buckets by rank, with bitmaps of the buckets in use."""
-
-    def __init__(self) -> None:
-        self.levels: tuple[dict[int, int], ...] = ({}, {}, {})  # 64-bit words in use, from the buckets' bits upwards
-        self.top = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self.buckets[rank] = [position]
-        for words in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            had = words.get(word, 0)
-            words[word] = had | bit
-            if had:
-                return
-            rank = word
-        self.top |= 1 << rank
-
-    def pop_bucket(self) -> tuple[int, list[int]] | None:
-        """The lowest rank and all positions queued for it."""
-        if not self.top:
-            return None
-        rank = (self.top & -self.top).bit_length() - 1
-        for words in reversed(self.levels):
-            word = words[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        found, at = (rank, self.buckets.pop(rank)), rank
-        for words in self.levels:
-            word = at >> 6
-            words[word] &= ~(1 << (at & 63))
-            if words[word]:
-                return found
-            del words[word]
-            at = word
-        self.top &= ~(1 << at)
-        return found
-
-
 class BytePairs:
     """A vocabulary of byte strings with their merge ranks, which are also their ids."""
 
@@ -91,39 +51,50 @@ class BytePairs:
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        n = len(piece)
-        after, before, end = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
+        n, find = len(piece), ranks.get
+        after, before = list(range(1, n + 2)), list(range(-1, n))
         want: list[int | None] = [None] * n  # the rank of the pair that starts here
-        queue = RankQueue()
-        for i in range(n - 1):
-            want[i] = rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
-                queue.push(rank, i)
-        while (found := queue.pop_bucket()) is not None:
-            rank, positions = found
-            positions.sort()
-            for at, i in enumerate(positions, 1):
-                if want[i] != rank:
-                    continue  # one of the two has merged with another since
-                j = after[i]
-                end[i], after[i], want[j] = end[j], after[j], None
-                if after[i] < n:
-                    before[after[i]] = i
-                lowest = rank
-                for left in (before[i], i):
-                    if left >= 0:
-                        right = after[left]
-                        want[left] = new = ranks.get(piece[left : end[right]]) if right < n else None
-                        if new is not None:
-                            queue.push(new, left)
-                            lowest = min(lowest, new)
-                if lowest < rank:  # that pair comes before the rest of this bucket
-                    for later in positions[at:]:
-                        queue.push(rank, later)
-                    break
+        buckets: dict[int, list[int]] = {}
+        words: dict[int, int] = {}  # by rank // 64: which of the 64 buckets are in use
+        top = 0  # which of the words are in use
+        changed = range(n - 1)
+        while True:
+            for i in changed:
+                want[i] = rank = find(piece[i : after[after[i]]])
+                if rank is not None:
+                    if rank in buckets:
+                        heappush(buckets[rank], i)
+                    else:
+                        buckets[rank] = [i]
+                        word = rank >> 6
+                        words[word] = words.get(word, 0) | 1 << (rank & 63)
+                        top |= 1 << word
+            if not top:
+                break
+            word = (top & -top).bit_length() - 1
+            bits = words[word]
+            rank = word << 6 | (bits & -bits).bit_length() - 1
+            positions = buckets[rank]
+            i = heappop(positions)  # the leftmost
+            if not positions:
+                del buckets[rank]
+                words[word] = bits = bits & (bits - 1)
+                if not bits:
+                    top &= top - 1
+            changed = ()
+            if want[i] == rank:  # else one of the two has merged with another since
+                right = after[i]
+                want[right] = want[i] = None
+                after[i] = right = after[right]
+                left = before[i]
+                if right < n:
+                    before[right] = i
+                    changed = (left, i) if left >= 0 else (i,)
+                elif left >= 0:
+                    changed = (left,)
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[piece[i : end[i]]])
+            ids.append(ranks[piece[i : after[i]]])
             i = after[i]
         return ids
 
@@ -165,7 +136,7 @@ def encoder(spark: SparkSession, path: str, with_ids: bool = True):
 
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _load(SparkFiles.get(name))
-        for column in batches:
+        for column in (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
             ids, n, hashes, decoded = [], [], [], []
             for text in column:
                 own = pairs.encode(text.as_py() or "")

@@ -18,7 +18,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Text bytes handled at once, which bounds a task's memory (a longer text is handled alone).
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False

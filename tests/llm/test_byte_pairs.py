@@ -8,7 +8,7 @@ from corpora import docs, odd_rows, prose
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dqloop.llm.byte_pairs import PATTERN, BytePairs, RankQueue, encoder
+from dqloop.llm.byte_pairs import PATTERN, BytePairs, encoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -23,19 +23,6 @@ def library(pairs):
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
 
 
-def test_queue_gives_the_lowest_rank_first():
-    rng = random.Random(1)
-    queue, want = RankQueue(), {}
-    for i in range(3000):
-        rank = rng.choice([rng.randrange(100), rng.randrange(1 << 24)])
-        queue.push(rank, i)
-        want.setdefault(rank, []).append(i)
-    found = []
-    while (bucket := queue.pop_bucket()) is not None:
-        found.append(bucket)
-    assert found == sorted(want.items())
-
-
 @settings(max_examples=150, deadline=None)
 @given(st.one_of(st.text(max_size=60), st.text("abeinorst", max_size=300), st.text(" \n\t'sé1.", max_size=60)))
 def test_tokens_equal_the_library(pairs, library, text):
