@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqloop.llm import language
+from dqloop.llm import language, personal_data
 from dqloop.llm.byte_pairs import encoder
 from dqloop.llm.exact_dedup import duplicate_groups
 from dqloop.llm.mixing import mix
@@ -76,3 +76,15 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its group of near duplicates and whether it stays."""
     return near_duplicate_groups(read_table(spark, folder, "documents")).drop("row")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    found = personal_data.find(read_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", _is(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    base = F.sha2(personal_data.listing(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.listing(F.concat("base", "more")).alias("spans"))
+
+
+def _is(kind: str):
+    return lambda span: span["kind"] == kind
