@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqloop.llm import language, personal_data
+from dqloop.llm import language, ngrams, personal_data
 from dqloop.llm.byte_pairs import encoder
 from dqloop.llm.exact_dedup import duplicate_groups
 from dqloop.llm.mixing import mix
@@ -88,3 +88,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def _is(kind: str):
     return lambda span: span["kind"] == kind
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(10) == 0)
+    model = ngrams.train(docs.where("NOT held_out"))
+    scored = docs.select("doc_id", "held_out", ngrams.scorer(model)("text").alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
