@@ -36,11 +36,11 @@ def detection_events(issues: DataFrame) -> DataFrame:
 
 
 def explanation_events(analysis: DataFrame) -> DataFrame:
-    """Root-cause and impact texts (first 200 characters), where present."""
+    """Root-cause and impact texts, where present."""
     rc = _event(analysis.where(F.col("root_cause").isNotNull()), "DIAGNOSIS", "ROOT_CAUSE_GENERATED",
-                F.substring("root_cause", 1, 200))
+                F.col("root_cause"))
     bi = _event(analysis.where(F.col("business_impact").isNotNull()), "IMPACT", "BUSINESS_IMPACT_ASSESSED",
-                F.substring("business_impact", 1, 200))
+                F.col("business_impact"))
     return rc.unionByName(bi)
 
 

@@ -14,7 +14,7 @@ from dqloop.functions.values import NULL_TOKENS, normalize
 from dqloop.operators import detect, scoring
 from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.plans.context import Inputs, load_inputs
-from dqloop.sources.storage import new_work_dir, write_table
+from dqloop.sources.storage import new_work_dir, read_back, write_table
 from dqloop.sources.tables import RAW_COLUMNS, REPORTED_NAME, read_raw_table
 
 
@@ -153,7 +153,7 @@ def row_level_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _rows_of_kinds(spark, base_dir, None).select("rule_id", "table_name", "row_key")
     path = os.path.join(new_work_dir(spark, "violations"), "row_level_violations")
     write_table(rows, path, ["table_name"])
-    return spark.read.parquet(path).select("rule_id", "table_name", "row_key")
+    return read_back(spark, path, rows.schema, ["table_name"])
 
 
 def quality_scan(spark: SparkSession, base_dir: str) -> DataFrame:

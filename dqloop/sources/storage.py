@@ -42,13 +42,6 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOT[key]
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(os.path.join(shared_root(spark), "rdd"))
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job."""
     return os.path.join(shared_root(spark), "dqloop", f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -78,10 +71,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once and return a DataFrame reading it back.
 
@@ -157,7 +146,3 @@ def read_back(spark: SparkSession, path: str, schema, partition_by: list[str] |
     df = spark.read.schema(schema).parquet(path)
     names = [f.name for f in schema.fields]
     return df.select(*[f"`{n}`" for n in names])
-
-
-def unique_token() -> str:
-    return uuid.uuid4().hex
