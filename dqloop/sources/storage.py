@@ -78,7 +78,9 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
     recomputing the plan that produced them.
     """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    if partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a known schema saves the job that reads it from the files
 
 
 def _fs_path(spark: SparkSession, path: str):
