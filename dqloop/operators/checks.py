@@ -13,6 +13,10 @@ planned so that no key -- however hot -- lands whole in one task:
   dangling values are joined back to child rows.
 * RECONCILES reduces the parent to one amount per key before joining.
 
+What rows are joined to is stored first.  Spark splits a hot key's rows over
+tasks only where both sides of a join come straight from a shuffle, which an
+aggregate or another join on the same key does not.
+
 Inputs are expected normalized (see :mod:`dqloop.functions.values`).
 """
 
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 from dqloop.functions.values import as_number
 from dqloop.operators.rules import Rule, rule_failure
+from dqloop.sources.storage import settled
 
 
 def _c(name: str) -> Column:
@@ -144,14 +149,38 @@ def dangling_values(child: DataFrame, col: str, parent: DataFrame, parent_col: s
 
 def orphan_rows(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL ``col`` matches no parent key."""
-    bad = dangling_values(child, col, parent, parent_col).select(F.col("__v"))
+    bad = settled(dangling_values(child, col, parent, parent_col).select("__v"), "dangling")
     return child.join(bad, _c(col) == F.col("__v"), "left_semi")
 
 
-def orphan_flags(child: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> DataFrame:
-    """``child`` plus a boolean column ``flag`` marking orphans."""
-    bad = dangling_values(child, col, parent, parent_col).select(F.col("__v"), F.lit(True).alias(flag))
-    return child.join(bad, _c(col) == F.col("__v"), "left").drop("__v").fillna(False, subset=[flag])
+class KeyFacts:
+    """What is known of the values of some columns, to be joined to rows once per column."""
+
+    def __init__(self) -> None:
+        self.by_column: dict[str, list[DataFrame]] = {}
+
+    def add_orphans(self, child: DataFrame, col: str, parent: DataFrame, parent_col: str, flag: str) -> None:
+        """``flag`` is true where ``col`` matches no parent key, else NULL."""
+        bad = dangling_values(child, col, parent, parent_col)
+        self.by_column.setdefault(col, []).append(bad.select(F.col("__v").alias("__k"), F.lit(True).alias(flag)))
+
+    def add_amounts(self, rule: Rule, parent: DataFrame, name: str) -> None:
+        """``name`` holds the parent's amounts (see :func:`parent_amounts`) for a RECONCILES rule."""
+        key = key_column(parent)
+        amounts = parent_amounts(parent, key, rule.ref_column)
+        facts = amounts.select(F.col("__pk").alias("__k"), F.struct("__min", "__min_abs", "__max_abs").alias(name))
+        self.by_column.setdefault(key, []).append(facts)
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """``rows`` plus all facts; NULL where nothing is known."""
+        for col, frames in self.by_column.items():
+            facts = frames[0]
+            for other in frames[1:]:
+                facts = facts.unionByName(other, allowMissingColumns=True)
+            if len(frames) > 1:
+                facts = facts.groupBy("__k").agg(*[F.max(c).alias(c) for c in facts.columns if c != "__k"])
+            rows = rows.join(settled(facts, "key-facts"), _c(col) == F.col("__k"), "left").drop("__k")
+        return rows
 
 
 # --------------------------------------------------------------------------
@@ -179,22 +208,25 @@ def reconcile_join(child: DataFrame, rule: Rule, parent: DataFrame, scale: int =
     carries under the same name.
     """
     key = key_column(parent)
-    amounts = parent_amounts(parent, key, rule.ref_column, scale)
+    amounts = settled(parent_amounts(parent, key, rule.ref_column, scale), "amounts")
     return child.withColumn("__amt", as_number(_c(rule.source_column), scale)).join(
         amounts, _c(key) == F.col("__pk"), "inner"
     )
 
 
-def mismatch_predicate() -> Column:
-    """RECONCILES failure: amounts differ in absolute value from the minimum."""
-    return F.col("__amt").isNotNull() & F.col("__min").isNotNull() & (F.abs("__amt") != F.abs("__min"))
+def mismatch_predicate(amount: Column | None = None, parent: str = "") -> Column:
+    """RECONCILES failure: amounts differ in absolute value from the minimum.
+
+    ``parent`` names the struct that holds the parent's amounts, if one does.
+    """
+    amount, least = F.col("__amt") if amount is None else amount, F.col(parent + "__min")
+    return amount.isNotNull() & least.isNotNull() & (F.abs(amount) != F.abs(least))
 
 
-def any_mismatch_predicate() -> Column:
+def any_mismatch_predicate(amount: Column | None = None, parent: str = "") -> Column:
     """True when *some* parent row's amount differs in absolute value."""
-    return F.col("__amt").isNotNull() & F.col("__min_abs").isNotNull() & (
-        (F.col("__min_abs") != F.abs("__amt")) | (F.col("__max_abs") != F.abs("__amt"))
-    )
+    amount, low, high = F.col("__amt") if amount is None else amount, F.col(parent + "__min_abs"), F.col(parent + "__max_abs")
+    return amount.isNotNull() & low.isNotNull() & ((low != F.abs(amount)) | (high != F.abs(amount)))
 
 
 def mismatch_rows(child: DataFrame, rule: Rule, parent: DataFrame, scale: int = 0) -> DataFrame:

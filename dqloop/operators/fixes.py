@@ -7,13 +7,9 @@ Deduplication keeps, per key, the first row by an order column (ascending,
 NULLs last) with ties broken by the remaining columns, so the survivor does
 not depend on partitioning.  It is planned without a window over the key, so
 that a hot key (for example the NULL group) never has to be sorted in one
-task: keys seen twice or more are found with a partially aggregated count;
-the survivor of each such key is a ``min`` over a sort-key struct (also
-partially aggregated).  The losers are the group's rows that differ from the
-survivor, plus all but one of the copies equal to it.  Those copies are
-identical, so they are counted (again partially aggregated) and re-emitted
-in chunks spread over many tasks -- a group of copies holding a third of the
-table is never produced by a single task.
+task: keys seen twice or more are found with a partially aggregated count, and
+the survivor of each such key with a ``min`` over a sort-key struct (also
+partially aggregated).  One join to the stored survivors then tags every row.
 """
 
 from __future__ import annotations
@@ -25,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dqloop.functions.values import as_number, is_true
 from dqloop.operators.rules import Rule, rule_failure
+from dqloop.sources.storage import settled
 
 VALUE_FIX_KINDS = ("FILL", "NULLIFY", "REPLACE", "ABSOLUTE", "ZERO")
 
@@ -57,15 +54,16 @@ def fixed_value(rule: Rule, as_of: dt.date) -> Column:
     raise ValueError(f"{rule.rule_id}: {kind} is not a value fix")
 
 
-def apply_value_fixes(df: DataFrame, rules: list[Rule], as_of: dt.date) -> DataFrame:
-    """Apply the value fixes of ``rules`` (rule order) as one projection."""
+def apply_value_fixes(df: DataFrame, rules: list[Rule], as_of: dt.date, where: Column | None = None) -> DataFrame:
+    """Apply the value fixes of ``rules`` (rule order) as one projection, to the rows that ``where`` names."""
     new_cols: dict[str, Column] = {}
     for r in sorted(rules, key=lambda r: r.rule_id):
         if r.fix_kind not in VALUE_FIX_KINDS:
             continue
         if r.source_column in new_cols:
             raise ValueError(f"two value fixes on column {r.source_column}; apply them in separate passes")
-        new_cols[r.source_column] = fixed_value(r, as_of)
+        new = fixed_value(r, as_of)
+        new_cols[r.source_column] = new if where is None else F.when(where, new).otherwise(_c(r.source_column))
     return df.withColumns(new_cols) if new_cols else df
 
 
@@ -93,62 +91,34 @@ def value_fix_changes(df: DataFrame, rules: list[Rule], as_of: dt.date) -> DataF
 # Deduplication
 # --------------------------------------------------------------------------
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[f"`{key}`"].eqNullSafe(right[f"`{key}`"])
+def numbered(df: DataFrame) -> DataFrame:
+    """``df``, stored, with a number ``__id`` for every row."""
+    return settled(df.withColumn("__id", F.monotonically_increasing_id()), "numbered")
 
 
-COPY_CHUNK = 1 << 16
+def tag_repeats(rows: DataFrame, key: str, order_col: str, among: Column, flag: str) -> DataFrame:
+    """``rows`` plus ``flag``, true for all but the first row of a key.
+
+    ``rows`` come from :func:`numbered`; only those for which ``among`` holds
+    take part.  All NULL keys form one group.
+    """
+    part = rows.where(among)
+    repeated = part.groupBy(_c(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__key")
+    tied = [order_col] + [c for c in rows.columns if c not in (order_col, "__id")]
+    sort_key = F.struct(*[x for i, c in enumerate(tied) for x in (_c(c).isNull().alias(f"n{i}"), _c(c).alias(f"v{i}"))], "__id")
+    first = part.join(repeated, _c(key).eqNullSafe(F.col("__key")), "left_semi").groupBy(_c(key).alias("__key")).agg(F.min(sort_key).alias("__s"))
+    first = settled(first.select("__key", F.col("__s.__id").alias("__first")), "survivors")
+    tagged = rows.join(first, _c(key).eqNullSafe(F.col("__key")), "left")
+    return tagged.withColumn(flag, is_true(among & (F.col("__first") != F.col("__id")))).drop("__key", "__first")
 
 
-def dedup_keep_first(
-    df: DataFrame, key: str, order_col: str, copy_chunk: int = COPY_CHUNK
-) -> tuple[DataFrame, DataFrame]:
+def dedup_keep_first(df: DataFrame, key: str, order_col: str) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into (kept, dropped): one survivor per key value.
 
-    All NULL keys form one group.  ``kept`` has one row per distinct key;
-    ``kept`` plus ``dropped`` is exactly the input.  ``copy_chunk`` bounds
-    how many dropped copies of one survivor a single task emits.
+    ``kept`` plus ``dropped`` is exactly the input.
     """
-    cols = df.columns
-    dup_keys = df.groupBy(_c(key)).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(_c(key))
-    dk = dup_keys.alias("__dk")
-    in_dups = df.join(dk, _null_safe_on(df, dk, key), "left_semi")
-    singles = df.join(dk, _null_safe_on(df, dk, key), "left_anti")
-
-    tie_cols = [order_col] + [c for c in cols if c != order_col]
-    sort_key = F.struct(
-        *[
-            part
-            for i, c in enumerate(tie_cols)
-            for part in (_c(c).isNull().alias(f"n{i}"), _c(c).alias(f"v{i}"))
-        ]
-    )
-    winners = in_dups.groupBy(_c(key).alias("__key")).agg(F.min(sort_key).alias("__s"))
-    survivors = winners.select(*[F.col(f"__s.v{tie_cols.index(c)}").alias(c) for c in cols])
-    kept = singles.unionByName(survivors)
-
-    row = F.struct(*[_c(c) for c in cols])
-    best = F.struct(*[F.col(f"__s.v{tie_cols.index(c)}").alias(c) for c in cols])
-    compared = in_dups.join(winners, _c(key).eqNullSafe(F.col("__key")), "inner").withColumn("__same", row.eqNullSafe(best))
-    differ = compared.where(~F.col("__same")).select(*cols)
-    copies = (
-        compared.where(F.col("__same"))
-        .groupBy("__key")
-        .agg(F.count(F.lit(1)).alias("__n"), F.first(best).alias("__row"))
-        .where("__n > 1")
-    )
-    extra = F.col("__n") - 1
-    chunks = copies.select(
-        "__row", extra.alias("__extra"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), ((extra - 1) / F.lit(copy_chunk)).cast("bigint"))).alias("__chunk"),
-    )
-    spread = chunks.repartition(F.col("__row"), F.col("__chunk"))
-    sized = F.least(F.lit(copy_chunk).cast("bigint"), F.col("__extra") - F.col("__chunk") * copy_chunk)
-    regenerated = spread.select("__row", F.explode(F.sequence(F.lit(1).cast("bigint"), sized)).alias("__i")).select(
-        *[F.col(f"__row.`{c}`").alias(c) for c in cols]
-    )
-    dropped = differ.unionByName(regenerated)
-    return kept, dropped
+    tagged = tag_repeats(numbered(df), key, order_col, F.lit(True), "__repeat").drop("__id")
+    return tagged.where("NOT __repeat").drop("__repeat"), tagged.where("__repeat").drop("__repeat")
 
 
 # --------------------------------------------------------------------------

@@ -14,7 +14,6 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -202,67 +201,50 @@ def repair_table(
     rules: list[Rule],
     parents: dict[str, DataFrame],
     as_of: dt.date,
-    persisted: list | None = None,
     method_order: tuple[str, ...] = METHOD_ORDER,
 ) -> DataFrame:
-    """Repair one table by its approved ``rules``; returns rows tagged by route.
+    """Repair one table by its approved ``rules``; returns rows tagged by ``route``.
 
     Quarantines run first (row-local, orphan and mismatch checks against the
-    repaired parents), then deduplication, then value fixes, each on the
-    output of the previous step.  Quarantined and dropped rows keep their
-    values; only kept rows receive value fixes.
+    repaired parents), then deduplication of the rows that are left, then value
+    fixes.  Quarantined and dropped rows keep their values.
 
     ``method_order`` may put DEDUP before QUARANTINE: duplicates are then
     resolved on the whole table first and quarantine judges only survivors.
     Value fixes always run last.
-
-    The quarantine-tagged rows feed several branches (kept, quarantined, and
-    the duplicate search); when ``persisted`` is given they are tagged once,
-    persisted, and the DataFrame is appended to the list for the caller to
-    release after writing.
     """
-    cols = df.columns
-    quarantine_local = [r for r in rules if r.fix_kind == "QUARANTINE" and r.row_local]
-    orphan = [r for r in rules if r.fix_kind == "QUARANTINE_ORPHAN"]
-    mismatch = [r for r in rules if r.fix_kind == "QUARANTINE_MISMATCH"]
+    cols, kept = df.columns, F.col("route") == "kept"
     dedup = [r for r in rules if r.fix_kind == "DEDUP"]
-    values = [r for r in rules if r.fix_kind in fixes.VALUE_FIX_KINDS]
 
-    dedup_first = method_order.index("DEDUP") < method_order.index("QUARANTINE")
-    dropped = None
-    if dedup_first:
+    def reroute(rows: DataFrame, bad: Column, route: str) -> DataFrame:
+        return rows.withColumn("route", F.when(kept & bad, route).otherwise(F.col("route")))
+
+    def quarantine(rows: DataFrame) -> DataFrame:
+        bad = fixes.quarantine_predicate([r for r in rules if r.fix_kind == "QUARANTINE" and r.row_local], as_of)
+        facts = checks.KeyFacts()
+        for i, r in enumerate(rules):
+            if r.fix_kind == "QUARANTINE_ORPHAN":
+                facts.add_orphans(df, r.source_column, parents[r.ref_table], r.ref_column, f"__f{i}")
+                bad = bad | is_true(F.col(f"__f{i}"))
+            elif r.fix_kind == "QUARANTINE_MISMATCH":
+                facts.add_amounts(r, parents[r.ref_table], f"__f{i}")
+                bad = bad | is_true(checks.any_mismatch_predicate(as_number(F.col(f"`{r.source_column}`")), f"__f{i}."))
+        rows = reroute(facts.join_to(rows), bad, "quarantined")
+        return rows.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("__f")])
+
+    def drop_repeats(rows: DataFrame) -> DataFrame:
+        rows = fixes.numbered(rows) if dedup else rows
         for r in dedup:
-            df, d = fixes.dedup_keep_first(df, r.source_column, r.dedup_order_column)
-            dropped = d if dropped is None else dropped.unionByName(d)
-        dedup = []
-    flagged = df.withColumn("__q", fixes.quarantine_predicate(quarantine_local, as_of))
-    for i, r in enumerate(orphan):
-        flagged = checks.orphan_flags(flagged, r.source_column, parents[r.ref_table], r.ref_column, f"__o{i}")
-        flagged = flagged.withColumn("__q", F.col("__q") | F.col(f"__o{i}")).drop(f"__o{i}")
-    for i, r in enumerate(mismatch):
-        parent = parents[r.ref_table]
-        pkey = checks.key_column(parent)
-        amounts = checks.parent_amounts(parent, pkey, r.ref_column)
-        flagged = (
-            flagged.withColumn("__amt", as_number(F.col(f"`{r.source_column}`")))
-            .join(amounts, F.col(f"`{pkey}`") == F.col("__pk"), "left")
-            .withColumn("__q", F.col("__q") | is_true(checks.any_mismatch_predicate()))
-            .drop("__amt", "__pk", "__min", "__min_abs", "__max_abs")
-        )
-    if persisted is not None and (quarantine_local or orphan or mismatch or dedup):
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(flagged)
-    kept, quarantined = fixes.split(flagged, F.col("__q"))
-    kept, quarantined = kept.select(*cols), quarantined.select(*cols)
-    for r in dedup:
-        kept, d = fixes.dedup_keep_first(kept, r.source_column, r.dedup_order_column)
-        dropped = d if dropped is None else dropped.unionByName(d)
-    kept = fixes.apply_value_fixes(kept, values, as_of)
-    parts = [kept.withColumn("route", F.lit("kept")), quarantined.withColumn("route", F.lit("quarantined"))]
-    if dropped is not None:
-        parts.append(dropped.withColumn("route", F.lit("dropped")))
-    out = union_all(parts)
-    return out
+            rows = reroute(fixes.tag_repeats(rows, r.source_column, r.dedup_order_column, kept, "__repeat"), F.col("__repeat"), "dropped").drop("__repeat")
+        return rows
+
+    rows = df.withColumn("route", F.lit("kept"))
+    if method_order.index("DEDUP") < method_order.index("QUARANTINE"):
+        rows = quarantine(drop_repeats(rows))
+    else:
+        rows = drop_repeats(quarantine(rows))
+    values = [r for r in rules if r.fix_kind in fixes.VALUE_FIX_KINDS]
+    return fixes.apply_value_fixes(rows, values, as_of, kept).select(*[F.col(f"`{c}`") for c in cols], "route")
 
 
 def apply_fixes(
@@ -291,10 +273,7 @@ def apply_fixes(
         mine = [by_id[i] for i in sorted(approved) if by_id[i].source_table == source]
         path = repair.table_path(source)
         if latest_attempt(spark, path) is None:
-            held: list = []
-            write_attempt(repair_table(tables[source], mine, parents, as_of, held, method_order), path, ["route"])
-            for df in held:
-                df.unpersist()
+            write_attempt(repair_table(tables[source], mine, parents, as_of, method_order), path, ["route"])
         parents[source] = repair.kept(spark, source)
     executed = plan_df.withColumn("executed", F.col("executed") | F.col("rule_id").isin(*sorted(approved)))
     return repair, executed

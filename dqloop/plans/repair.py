@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dqloop.functions.severity import impact_level, severity_rank
+from dqloop.functions.values import is_true
 from dqloop.operators import checks, fixes, remediation
 from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.operators.rules import parents_first
 from dqloop.plans.context import load_inputs
 from dqloop.plans.cycle import start_run
-from dqloop.sources.storage import child_folders, is_written, new_work_dir, read_slices, write_slice, write_table
+from dqloop.sources.storage import child_folders, is_written, new_work_dir, read_back, read_slices, write_slice, write_table
 from dqloop.sources.tables import read_table
 
 
@@ -133,7 +134,7 @@ def clamp_negative_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """One survivor per key for each uniqueness rule; kept and dropped rows are
-    written apart and the dropped ones listed."""
+    written to folders of their own and the dropped ones listed."""
     inp = load_inputs(spark, base_dir)
     out_dir = new_work_dir(spark, "dedup")
     parts = []
@@ -141,12 +142,11 @@ def dedup_keep_first(spark: SparkSession, base_dir: str) -> DataFrame:
         if r.check_kind != "UNIQUE":
             continue
         df = inp.tables[r.source_table]
-        kept, dropped = fixes.dedup_keep_first(df, r.source_column, r.dedup_order_column)
-        write_table(kept, os.path.join(out_dir, r.rule_id, "kept"))
-        write_table(dropped, os.path.join(out_dir, r.rule_id, "dropped"))
-        stored = spark.read.parquet(os.path.join(out_dir, r.rule_id, "dropped"))
+        tagged = fixes.tag_repeats(fixes.numbered(df), r.source_column, r.dedup_order_column, F.lit(True), "dropped").drop("__id")
+        path = os.path.join(out_dir, r.rule_id)
+        write_table(tagged, path, ["dropped"])
         parts.append(
-            stored.select(
+            read_back(spark, path, tagged.schema, ["dropped"]).where("dropped").select(
                 F.lit(r.rule_id).alias("rule_id"),
                 F.col(f"`{checks.key_column(df)}`").alias("row_key"),
                 F.col(f"`{r.dedup_order_column}`").alias("order_value"),
@@ -209,15 +209,16 @@ def quarantine_orphans_cascade(spark: SparkSession, base_dir: str) -> DataFrame:
         if not refs:
             remaining[source] = kept
             continue
-        flagged = kept
+        facts = checks.KeyFacts()
         for i, r in enumerate(refs):
-            flagged = checks.orphan_flags(flagged, r.source_column, inp.tables[r.ref_table], r.ref_column, f"__raw{i}")
-            flagged = checks.orphan_flags(flagged, r.source_column, remaining[r.ref_table], r.ref_column, f"__rep{i}")
+            facts.add_orphans(kept, r.source_column, inp.tables[r.ref_table], r.ref_column, f"__raw{i}")
+            facts.add_orphans(kept, r.source_column, remaining[r.ref_table], r.ref_column, f"__rep{i}")
+        flagged = facts.join_to(kept)
         raw_any = F.lit(False)
         rep_any = F.lit(False)
         for i in range(len(refs)):
-            raw_any = raw_any | F.col(f"__raw{i}")
-            rep_any = rep_any | F.col(f"__rep{i}")
+            raw_any = raw_any | is_true(F.col(f"__raw{i}"))
+            rep_any = rep_any | is_true(F.col(f"__rep{i}"))
         flagged = flagged.withColumns({"__raw": raw_any, "__rep": rep_any})
         path = os.path.join(root, "flagged", source)
         write_table(flagged.select(*inp.tables[source].columns, "__raw", "__rep"), path)

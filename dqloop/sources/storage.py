@@ -83,6 +83,11 @@ def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: lis
     return spark.read.schema(df.schema).parquet(path)  # a known schema saves the job that reads it from the files
 
 
+def settled(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stored in a new work folder and read back."""
+    return materialize(df.sparkSession, df, os.path.join(new_work_dir(df.sparkSession, purpose), "rows"))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

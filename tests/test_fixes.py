@@ -68,11 +68,11 @@ def test_quarantine_keeps_rows_whose_predicate_is_unknown(spark):
     assert rows(moved, "id") == [("b",)]
 
 
-def test_hot_group_of_identical_copies_is_split_into_chunks(spark):
+def test_all_but_one_of_a_large_group_of_identical_copies_are_dropped(spark):
     copies = spark.range(1000).select(F.lit("K").alias("k"), F.lit("a").alias("o"), F.lit("same").alias("v"))
     others = spark.createDataFrame([("K", "b", "x"), ("K", None, "y"), ("J", "a", "z")], "k string, o string, v string")
     df = copies.unionByName(others).repartition(9)
-    kept, dropped = fixes.dedup_keep_first(df, "k", "o", copy_chunk=7)
+    kept, dropped = fixes.dedup_keep_first(df, "k", "o")
     assert rows(kept) == [("J", "a", "z"), ("K", "a", "same")]
     assert dropped.count() == 1001
     assert rows(dropped.where(F.col("v") != "same")) == ordered([("K", "b", "x"), ("K", None, "y")])

@@ -3,10 +3,12 @@
 exact results when one key holds a third of the rows."""
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from dqloop.operators import checks, detect, fixes
+from dqloop.operators import checks, detect, fixes, profile, remediation
 from tests.helpers import AS_OF, rule
 
 
@@ -39,6 +41,53 @@ def test_dedup_has_no_window_over_the_key(spark):
         assert "Window" not in plan
 
 
+@pytest.fixture
+def split_settings(spark):
+    """No broadcasts, and a low bar for a partition to count as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.shuffle.partitions": "16", "spark.sql.files.maxPartitionBytes": "50k", "spark.sql.files.openCostInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _joins_split(df):
+    """Joins of the finished plan, and how many of them split a hot key."""
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    joins = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin)(\(skew=true\))?", plan)
+    return len(joins), sum(map(bool, joins))
+
+
+def test_joins_of_rows_split_a_hot_key(spark, scratch, split_settings):
+    n = 60000
+    hot = F.when(F.col("id") % 3 == 0, F.lit("hot"))
+    spark.range(n).repartition(12).select(
+        hot.otherwise(F.col("id").cast("string")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("o"), (F.col("id") % 9).cast("string").alias("amt")
+    ).write.parquet(f"{scratch}/child")
+    spark.range(1, n, 2).select(F.col("id").cast("string").alias("k"), F.lit("5").alias("total")).unionByName(
+        spark.createDataFrame([("hot", "5")], "k string, total string")
+    ).write.parquet(f"{scratch}/parent")
+    child, parent = (spark.read.parquet(f"{scratch}/{name}") for name in ("child", "parent"))
+    few = parent.where("k != 'hot'")
+    orphan = rule("R1", "REFERENCES", "k", "child", fix_kind="QUARANTINE_ORPHAN", ref_table="few", ref_column="k")
+    mismatch = rule("R2", "RECONCILES", "amt", "child", fix_kind="QUARANTINE_MISMATCH", ref_table="parent", ref_column="total")
+    assert _joins_split(checks.orphan_rows(child, "k", few, "k")) == (1, 1)
+    assert _joins_split(checks.mismatch_rows(child, mismatch, parent)) == (1, 1)
+    for part in fixes.dedup_keep_first(child, "k", "o"):
+        assert _joins_split(part) == (1, 1)
+    both = remediation.repair_table(child, [orphan, mismatch], {"few": few, "parent": parent}, AS_OF)
+    assert _joins_split(both) == (1, 1)
+    flags = profile.rule_flags(child, [orphan, mismatch], {"few": few, "parent": parent}, AS_OF)
+    assert _joins_split(flags) == (1, 1)
+
+
 def test_hot_key_dedup_and_counts_match_brute_force(spark):
     # a third of the rows share one key (and the NULL key holds many more)
     n = 30000
