@@ -5,7 +5,8 @@ with its occurrence in the text, and keeps them in text order; texts a few
 edits apart are likely to share a sketch, texts that only share some words or
 hold them in another order are not.  Texts that share a sketch are compared
 with two leaders of its bucket, never all with all, and a pair counts once its
-words have been aligned.
+words have been aligned.  Leaders are drawn anew until a turn finds no link
+between two groups.
 """
 
 from __future__ import annotations
@@ -144,22 +145,38 @@ def _udfs():
     return F.arrow_udf(_sketches, "n_words long, keys array<long>"), F.arrow_udf(_similar, "boolean")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of rows of ``node``, ``n_words`` and ``keys``, with the number of buckets they ``share``.
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """``key``, ``node``, ``n_words`` and ``likeness`` for every bucket that a text falls in.
 
     Buckets hold the texts with one sketch, and those with two neighbouring
     sketches, so that texts near each other also meet where a passage that many
-    texts hold fills one sketch.  Each text meets the first of its bucket in two
-    fixed orders.
+    texts hold fills one sketch.  ``likeness`` comes from the text, so that
+    choices by it don't depend on the order of the files.
     """
     following = F.concat(F.slice("keys", 2, SKETCHES - 1), F.slice("keys", 1, 1))
     pairs = F.zip_with("keys", following, lambda x, y: F.xxhash64(x, y))
-    members = texts.where("n_words > 0").select("node", "n_words", F.explode(F.concat("keys", pairs)).alias("key"))
+    return texts.where("n_words > 0").select("node", "n_words", F.xxhash64("keys").alias("likeness"), F.explode(F.concat("keys", pairs)).alias("key"))
+
+
+def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """``key``, size ``n`` and two leaders of each bucket with several members.
+
+    One is the same text wherever it occurs, which ties large groups together
+    quickly; the other is drawn anew for every bucket and turn.
+    """
     one = F.struct("node", "n_words")
-    leaders = members.groupBy("key").agg(
-        F.min(one).alias("first"), F.min(F.struct(F.xxhash64("node").alias("order"), one.alias("text"))).alias("other"), F.count("*").alias("n")
-    ).where("n > 1").select("key", F.explode(F.array("first", "other.text")).alias("leader")).distinct()
-    met = members.join(leaders, "key").where(
+    hub, drawn = (F.min(F.struct(order.alias("order"), one.alias("text"))) for order in (F.col("likeness"), F.xxhash64("likeness", "key", F.lit(turn))))
+    return members.groupBy("key").agg(hub.alias("hub"), drawn.alias("drawn"), F.count("*").alias("n")).where("n > 1").select(
+        "key", "n", F.array_distinct(F.array("hub.text", "drawn.text")).alias("leaders")
+    )
+
+
+def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs ``a`` > ``b`` of a bucket's members and leaders, with the number of buckets they ``share``.
+
+    ``leaders`` should be stored, so that a large bucket's members are split over tasks.
+    """
+    met = members.join(leaders, "key").select("node", "n_words", F.explode("leaders").alias("leader")).where(
         (F.col("node") != F.col("leader.node"))
         & (F.least("n_words", "leader.n_words") >= SIMILARITY * F.greatest("n_words", "leader.n_words") - SHINGLE)
     )
@@ -183,26 +200,39 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     # Equal texts have equal sketches; one row stands for all.
     texts = rows.groupBy("digest").agg(F.min(F.struct("row", "s")).alias("x")).select("digest", F.col("x.row").alias("node"), "x.s.*")
     texts = materialize(spark, texts, f"{folder}/texts")
-    pairs = materialize(spark, candidate_pairs(texts), f"{folder}/pairs")
-
-    ends = materialize(spark, pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/ends")
-    few = ends.count() <= BROADCAST_ROWS
-    words = materialize(spark, numbered.select("row", "text").join(F.broadcast(ends) if few else ends, "row"), f"{folder}/compared")
 
     def verified(some: DataFrame, name: str) -> DataFrame:
+        """Those of some stored pairs whose texts are near duplicates."""
+        ends = materialize(spark, some.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/{name}-ends")
+        few = ends.count() <= BROADCAST_ROWS
+        words = materialize(spark, numbered.select("row", "text").join(F.broadcast(ends) if few else ends, "row"), f"{folder}/{name}-texts")
         both = some.join(words.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(words.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(spark, both.select("a", "b", alike("text_a", "text_b").alias("alike")), f"{folder}/{name}").where("alike").select("a", "b")
 
-    # First each text's likeliest partner; then what could still join two groups.
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b"))
-    links = verified(best, "links")
+    members, turn = bucket_members(texts), 0
+    leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-0")
+    pairs = materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-0")
+    # First each text's likeliest partner; then only what could still join two groups.
+    compared = materialize(spark, pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b")), f"{folder}/likeliest")
+    links = verified(compared, "links")
     roots = components(links)
-    open_ = pairs.join(best, ["a", "b"], "left_anti")
-    for end in ("a", "b"):
-        open_ = open_.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
-    apart = open_.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = components(links.unionByName(verified(apart, "more-links")))
+    while True:
+        apart = pairs.select("a", "b").join(compared, ["a", "b"], "left_anti")
+        for end in ("a", "b"):
+            apart = apart.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+        apart = materialize(spark, apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), f"{folder}/apart-{turn}")
+        found = None if apart.isEmpty() else verified(apart, f"links-{turn}")
+        if found is not None and not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links)
+        elif turn:
+            break
+        if not turn:  # Buckets of two are done.
+            members = materialize(spark, members.join(leaders.where("n > 2").select("key"), "key", "left_semi"), f"{folder}/crowded")
+        compared, turn = compared.unionByName(apart), turn + 1
+        leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-{turn}")
+        pairs = materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-{turn}")
 
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = materialize(spark, rows.select("id", "row", "digest").join(groups, "digest").drop("digest"), f"{folder}/members")
