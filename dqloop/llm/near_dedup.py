@@ -4,7 +4,7 @@ A sketch takes the few five-word shingles with the least hashes, each labelled
 with its occurrence in the text, and keeps them in text order; texts a few
 edits apart are likely to share a sketch, texts that only share some words or
 hold them in another order are not.  Texts that share a sketch are compared
-with two leaders of its bucket, never all with all, and a pair counts once its
+with a few leaders of its bucket, never all with all, and a pair counts once its
 words have been aligned.  Leaders are drawn anew until a turn finds no link
 between two groups.
 """
@@ -27,6 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches of a text, and shingles in each: texts at the similarity share each sketch with probability 0.8**3.
 SKETCHES, KEPT = 16, 3
+#: Leaders drawn for a bucket in each turn after the first; more mean fewer turns with more texts to compare.
+DRAWN = 3
 #: Ids of texts to compare are broadcast up to so many, 8 bytes each, and joined by a shuffle beyond.
 BROADCAST_ROWS = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -159,16 +161,17 @@ def bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """``key``, size ``n`` and two leaders of each bucket with several members.
+    """``key``, size ``n`` and ``leaders`` of each bucket with several members.
 
-    One is the same text wherever it occurs, which ties large groups together
-    quickly; the other is drawn anew for every bucket and turn.
+    In the first turn they are the text that leads wherever it occurs, which ties
+    large groups together quickly, and one drawn for the bucket; later, as many
+    as ``DRAWN`` others.
     """
-    one = F.struct("node", "n_words")
-    hub, drawn = (F.min(F.struct(order.alias("order"), one.alias("text"))) for order in (F.col("likeness"), F.xxhash64("likeness", "key", F.lit(turn))))
-    return members.groupBy("key").agg(hub.alias("hub"), drawn.alias("drawn"), F.count("*").alias("n")).where("n > 1").select(
-        "key", "n", F.array_distinct(F.array("hub.text", "drawn.text")).alias("leaders")
-    )
+    draws = [F.xxhash64("likeness", "key", F.lit(turn), F.lit(i)) for i in range(DRAWN)]
+    orders = draws if turn else [F.col("likeness"), draws[0]]
+    least = [F.min(F.struct(order.alias("order"), F.struct("node", "n_words").alias("text"))).alias(f"l{i}") for i, order in enumerate(orders)]
+    found = members.groupBy("key").agg(F.count("*").alias("n"), *least).where("n > 1")
+    return found.select("key", "n", F.array_distinct(F.array(*[f"l{i}.text" for i in range(len(least))])).alias("leaders"))
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
