@@ -13,9 +13,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dqloop.plans import enrich, landing, profile, repair, scan, streams
+from dqloop.plans import enrich, history, landing, profile, repair, scan, streams
 
-MODULES = (scan, repair, profile, landing, streams, enrich)
+MODULES = (scan, repair, profile, landing, streams, enrich, history)
 
 
 def find_job(name: str):
