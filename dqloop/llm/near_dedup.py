@@ -160,29 +160,34 @@ def bucket_members(texts: DataFrame) -> DataFrame:
     return texts.where("n_words > 0").select("node", "n_words", F.xxhash64("keys").alias("likeness"), F.explode(F.concat("keys", pairs)).alias("key"))
 
 
+def grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` with the ``group`` that the links found so far put each text in."""
+    return members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+
+
 def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """``key``, size ``n`` and ``leaders`` of each bucket with several members.
+    """``key`` and ``leaders`` of each bucket that holds several groups.
 
-    In the first turn they are the text that leads wherever it occurs, which ties
-    large groups together quickly, and one drawn for the bucket; later, as many
-    as ``DRAWN`` others.
+    They are the text that leads wherever it occurs, which ties large groups
+    together quickly, and others drawn for the bucket: one in the first turn,
+    ``DRAWN`` later.
     """
-    draws = [F.xxhash64("likeness", "key", F.lit(turn), F.lit(i)) for i in range(DRAWN)]
-    orders = draws if turn else [F.col("likeness"), draws[0]]
-    least = [F.min(F.struct(order.alias("order"), F.struct("node", "n_words").alias("text"))).alias(f"l{i}") for i, order in enumerate(orders)]
-    found = members.groupBy("key").agg(F.count("*").alias("n"), *least).where("n > 1")
-    return found.select("key", "n", F.array_distinct(F.array(*[f"l{i}.text" for i in range(len(least))])).alias("leaders"))
+    draws = [F.xxhash64("likeness", "key", F.lit(turn), F.lit(i)) for i in range(DRAWN if turn else 1)]
+    least = [F.min(F.struct(order.alias("order"), F.struct("node", "n_words", "group").alias("text"))).alias(f"l{i}") for i, order in enumerate([F.col("likeness"), *draws])]
+    found = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *least).where("low != high")
+    return found.select("key", F.array_distinct(F.array(*[f"l{i}.text" for i in range(len(least))])).alias("leaders"))
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of a bucket's members and leaders, with the number of buckets they ``share``.
+    """Pairs ``a`` > ``b`` of a bucket's members and leaders in other groups, with the number of buckets they ``share``.
 
     ``leaders`` should be stored, so that a large bucket's members are split over tasks.
     """
-    met = members.join(leaders, "key").select("node", "n_words", F.explode("leaders").alias("leader")).where(
-        (F.col("node") != F.col("leader.node"))
-        & (F.least("n_words", "leader.n_words") >= SIMILARITY * F.greatest("n_words", "leader.n_words") - SHINGLE)
+    others = F.filter(
+        "leaders",
+        lambda x: (x["group"] != F.col("group")) & (F.least("n_words", x["n_words"]) >= SIMILARITY * F.greatest("n_words", x["n_words"]) - SHINGLE),
     )
+    met = members.join(leaders, "key").select("node", F.explode(others).alias("leader"))
     return met.groupBy(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).agg(F.count("*").alias("share"))
 
 
@@ -214,28 +219,27 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         return materialize(spark, both.select("a", "b", alike("text_a", "text_b").alias("alike")), f"{folder}/{name}").where("alike").select("a", "b")
 
     members, turn = bucket_members(texts), 0
-    leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-0")
-    pairs = materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-0")
+    alone = members.withColumn("group", F.col("node"))
+    leaders = materialize(spark, bucket_leaders(alone, turn), f"{folder}/leaders-0")
+    pairs = materialize(spark, candidate_pairs(alone, leaders), f"{folder}/pairs-0")
     # First each text's likeliest partner; then only what could still join two groups.
     compared = materialize(spark, pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b")), f"{folder}/likeliest")
-    links = verified(compared, "links")
-    roots = components(links)
+    roots = components(verified(compared, "links"))
     while True:
-        apart = pairs.select("a", "b").join(compared, ["a", "b"], "left_anti")
-        for end in ("a", "b"):
-            apart = apart.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
-        apart = materialize(spark, apart.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), f"{folder}/apart-{turn}")
-        found = None if apart.isEmpty() else verified(apart, f"links-{turn}")
-        if found is not None and not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links)
-        elif turn:
+        # Groups only grow, so a bucket within one group is done.
+        members = materialize(spark, members.join(leaders.select("key"), "key", "left_semi"), f"{folder}/open-{turn}")
+        turn += 1
+        now = grouped(members, roots)
+        leaders = materialize(spark, bucket_leaders(now, turn), f"{folder}/leaders-{turn}")
+        apart = candidate_pairs(now, leaders).select("a", "b").join(compared, ["a", "b"], "left_anti")
+        apart = materialize(spark, apart, f"{folder}/apart-{turn}")
+        if apart.isEmpty():
+            break
+        found = verified(apart, f"links-{turn}")
+        if found.isEmpty():
             break
-        if not turn:  # Buckets of two are done.
-            members = materialize(spark, members.join(leaders.where("n > 2").select("key"), "key", "left_semi"), f"{folder}/crowded")
-        compared, turn = compared.unionByName(apart), turn + 1
-        leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-{turn}")
-        pairs = materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-{turn}")
+        roots = components(roots.union(found))
+        compared = compared.unionByName(apart)
 
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = materialize(spark, rows.select("id", "row", "digest").join(groups, "digest").drop("digest"), f"{folder}/members")
