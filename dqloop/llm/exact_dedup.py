@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dqloop.llm.rows import row_number
 from dqloop.llm.texts import SPACE
 from dqloop.sources.storage import materialize, new_work_dir
 
@@ -62,13 +63,14 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     Returns ``id_column``, ``text_sha256``, ``keep_id`` (the smallest id of the
     group), ``group_size`` and ``kept``, one row per input row; exactly one row
     of each group is kept, also where the smallest id is repeated.  Null ids
-    come last; null texts count as empty.  ``row`` numbers the input's rows.
+    come last; null texts count as empty.  ``row`` numbers the
+    input's rows, by their ``_row`` if they have it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "exact-dedup")
     digest = F.sha2(normalized(text), 256).alias("text_sha256")
     rows = materialize(
-        spark, docs.select(F.col(id_column).alias("id"), digest, F.monotonically_increasing_id().alias("row")), f"{folder}/digests"
+        spark, docs.select(F.col(id_column).alias("id"), digest, row_number(docs).alias("row")), f"{folder}/digests"
     )
     first = F.struct(F.col("id").isNull(), "id", "row")
     heavy = F.broadcast(frequent(rows, "text_sha256"))

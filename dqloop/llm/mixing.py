@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dqloop.llm.rows import row_number
 from dqloop.llm.texts import WORD
 from dqloop.sources.storage import materialize, new_work_dir
 
@@ -77,8 +78,8 @@ def mix(
 ) -> DataFrame:
     """How many words the mix takes of each document.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; it should read stored
-    files, since ``row`` numbers its rows.  Returns ``doc_id``, ``source``,
+    ``docs`` has ``doc_id``, ``source`` and ``text``; ``row`` is its
+    ``_row`` if it has that, else a new number.  Returns ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target`` (of the source), ``taken`` (words,
     repeats counted), ``shard`` and ``row``, one row per document.  No document
     is taken more than ``most`` times.  Null sources are one source; null and
@@ -89,7 +90,7 @@ def mix(
     folder = new_work_dir(spark, "mixing")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = materialize(
-        spark, docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("order"), F.monotonically_increasing_id().alias("row")),
+        spark, docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("order"), row_number(docs).alias("row")),
         f"{folder}/sizes",
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))

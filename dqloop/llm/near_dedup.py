@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dqloop.llm.components import components
 from dqloop.llm.exact_dedup import normalized
+from dqloop.llm.rows import ROW, numbered
 from dqloop.llm.texts import TextSlice, mix, slices
 from dqloop.sources.storage import materialize, new_work_dir
 
@@ -194,8 +195,8 @@ def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's group of near duplicates.
 
-    ``docs`` should read stored files, since ``row`` numbers its rows.  Returns
-    ``id_column``, ``group_id`` (the smallest id in the group), ``group_size``,
+    Texts are read again to compare them, so rows without a stored number
+    ``_row`` are stored with one first; ``row`` is that number.  Returns ``id_column``, ``group_id`` (the smallest id in the group), ``group_size``,
     ``kept`` and ``row``, one row per input row; one row of each group is kept.
     Groups are joined by chains of similar texts.  Texts that differ in white
     space alone are equal, as are null and empty texts.
@@ -203,8 +204,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-dedup")
     sketches, alike = _udfs()
-    numbered = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    rows = materialize(spark, numbered.select("id", "row", F.sha2(F.trim(normalized("text")), 256).alias("digest"), sketches("text").alias("s")), f"{folder}/sketches")
+    docs = numbered(docs if ROW in docs.columns else docs.select(id_column, text))
+    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(ROW).alias("row"))
+    rows = materialize(spark, docs.select("id", "row", F.sha2(F.trim(normalized("text")), 256).alias("digest"), sketches("text").alias("s")), f"{folder}/sketches")
     # Equal texts have equal sketches; one row stands for all.
     texts = rows.groupBy("digest").agg(F.min(F.struct("row", "s")).alias("x")).select("digest", F.col("x.row").alias("node"), "x.s.*")
     texts = materialize(spark, texts, f"{folder}/texts")
@@ -213,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         """Those of some stored pairs whose texts are near duplicates."""
         ends = materialize(spark, some.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/{name}-ends")
         few = ends.count() <= BROADCAST_ROWS
-        words = materialize(spark, numbered.select("row", "text").join(F.broadcast(ends) if few else ends, "row"), f"{folder}/{name}-texts")
+        words = materialize(spark, docs.select("row", "text").join(F.broadcast(ends) if few else ends, "row"), f"{folder}/{name}-texts")
         both = some.join(words.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(words.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(spark, both.select("a", "b", alike("text_a", "text_b").alias("alike")), f"{folder}/{name}").where("alike").select("a", "b")

@@ -1,28 +1,47 @@
-"""Carries decisions on numbered rows back to the documents."""
+"""Numbers documents, and carries decisions on numbered rows back to them.
+
+Spark numbers rows by how it splits the files, which can differ between two
+scans of the same files.  So the numbers are stored with the documents.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqloop.sources.storage import settled
+
 #: Decisions are broadcast up to so many rows, 16 bytes each, and joined by a shuffle beyond.
 BROADCAST_ROWS = 2_000_000
-_ROW = "_row"
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number ``_row`` for every row; as they are if they have it."""
+    return docs if ROW in docs.columns else settled(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
+def row_number(docs: DataFrame) -> Column:
+    """The stored number of a row, or else one that holds for this scan alone."""
+    return F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
 
 
 def _joined(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    decisions = decisions.withColumnRenamed("row", _ROW)
+    decisions = decisions.withColumnRenamed("row", ROW)
     few = decisions.count() <= BROADCAST_ROWS
-    return docs.withColumn(_ROW, F.monotonically_increasing_id()).join(F.broadcast(decisions) if few else decisions, _ROW, how)
+    return docs.join(F.broadcast(decisions) if few else decisions, ROW, how)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents but for those whose ``row`` is in ``dropped``; ``docs`` reads stored files."""
-    return _joined(docs, dropped.select("row"), "left_anti").drop(_ROW)
+    """The documents but for those whose ``row`` is in ``dropped``; ``docs`` come from :func:`numbered`."""
+    return _joined(docs, dropped.select("row"), "left_anti").drop(ROW)
 
 
 def repeated(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each document as many times as ``copies`` says for its ``row``: 0 drops it, no entry keeps it once."""
+    """Each document as many times as ``copies`` says for its ``row``: 0 drops it, no entry keeps it once.
+
+    ``docs`` come from :func:`numbered`.
+    """
     rows = _joined(docs, copies.select("row", F.col("copies").cast("int").alias("_copies")), "left")
     times = F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1)))
-    return rows.withColumn("_copy", F.explode(times)).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return rows.withColumn("_copy", F.explode(times)).select(*(F.col(f"`{c}`") for c in docs.columns if c != ROW))

@@ -25,3 +25,20 @@ def test_stages_take_effect(spark, scratch):
     assert seen[2] == kept
     assert seen[3].keys() <= kept.keys() and max(seen[3].values()) == 2 and abs(sum(seen[3].values()) - 90) <= 2
     assert seen[4] == seen[3] and all(len(r.ids) == r.n_tokens > 0 for r in frame.collect())
+
+
+def test_decisions_hold_when_files_are_split_anew(spark, scratch):
+    texts = [prose(80, i) for i in range(40)]
+    frame = docs(spark, [(i, t, "en", "a", None) for i, t in enumerate(texts + texts[:20])], scratch)
+    outs = [stage(spark, frame, scratch) for stage in (corpus_pipeline.exact_dedup, corpus_pipeline.near_dedup)]
+    packed = {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}
+    before = frame.rdd.getNumPartitions()
+    try:
+        for k, v in packed.items():
+            spark.conf.set(k, v)
+        assert spark.read.parquet(f"{scratch}/docs").rdd.getNumPartitions() < before
+        for out in outs:
+            assert sorted(r.doc_id for r in out.collect()) == list(range(40))
+    finally:
+        for k in packed:
+            spark.conf.unset(k)
