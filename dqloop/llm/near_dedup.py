@@ -4,9 +4,10 @@ A sketch takes the few five-word shingles with the least hashes, each labelled
 with its occurrence in the text, and keeps them in text order; texts a few
 edits apart are likely to share a sketch, texts that only share some words or
 hold them in another order are not.  Texts that share a sketch are compared
-with a few leaders of its bucket, never all with all, and a pair counts once its
-words have been aligned.  Leaders are drawn anew until a turn finds no link
-between two groups.
+with a few leaders of its bucket, and a pair counts once its words have been
+aligned.  Leaders are drawn anew until a turn finds no link between two groups.
+Texts in buckets that still hold several groups then meet every text of another
+group that can be similar, by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -98,6 +99,16 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.ListArray.from_arrays(offsets, values.ravel())], names=["n_words", "keys"])
 
 
+def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for column in batches:
+        sets = [np.zeros(0, np.uint64)]
+        for texts in slices(column):
+            hashes, first = shingles(texts)
+            sets += [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
+        offsets = np.cumsum([len(x) for x in sets], dtype=np.int32)
+        yield pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+
 def edits(a: list, b: list, most: int) -> int:
     """Fewest insertions and deletions that turn a into b, or most + 1 if there are more.
 
@@ -144,8 +155,9 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 def _udfs():
     _sketches.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    _shingle_sets.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     _similar.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(_sketches, "n_words long, keys array<long>"), F.arrow_udf(_similar, "boolean")
+    return F.arrow_udf(_sketches, "n_words long, keys array<long>"), F.arrow_udf(_shingle_sets, "array<long>"), F.arrow_udf(_similar, "boolean")
 
 
 def bucket_members(texts: DataFrame) -> DataFrame:
@@ -192,6 +204,31 @@ def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
     return met.groupBy(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).agg(F.count("*").alias("share"))
 
 
+def rarest_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles by which a text meets all that are similar to it, from ``node``, ``group`` and its set of ``shingles``.
+
+    All texts order their shingles alike: first those within one group, which
+    link nothing, then the others from rare to frequent.  ``rest`` counts a
+    text's shingles from this one on; similar texts have their first common
+    shingle where at least the similarity's share of each is left.
+    """
+    each = sets.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    linking = each.groupBy("shingle").agg(F.count("*").alias("times"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    ordered = each.join(linking.select("shingle", "times"), "shingle").groupBy("node", "group", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("found"))
+    ordered = ordered.where(F.size("found") >= SIMILARITY * F.col("n")).select("node", "group", "n", F.size("found").alias("size"), F.posexplode("found").alias("at", "found"))
+    return ordered.select("node", "group", "n", "found.shingle", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= SIMILARITY * F.col("n"))
+
+
+def possible_pairs(rarest: DataFrame) -> DataFrame:
+    """All pairs ``a`` > ``b`` of texts in different groups that can share enough shingles; ``rarest`` should be stored."""
+    # Of two similar texts, one has its first common shingle this early; the margin is for rounding.
+    early = rarest.where((1 + SIMILARITY) * F.col("rest") >= 2 * SIMILARITY * F.col("n") - 0.001)
+    x, y, most = early.alias("x"), rarest.alias("y"), F.least("x.rest", "y.rest")
+    able = (F.col("x.group") != F.col("y.group")) & (most >= SIMILARITY * (F.col("x.n") + F.col("y.n") - most))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & able)
+    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's group of near duplicates.
 
@@ -203,7 +240,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-dedup")
-    sketches, alike = _udfs()
+    sketches, shingle_set, alike = _udfs()
     docs = numbered(docs if ROW in docs.columns else docs.select(id_column, text))
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(ROW).alias("row"))
     rows = materialize(spark, docs.select("id", "row", F.sha2(F.trim(normalized("text")), 256).alias("digest"), sketches("text").alias("s")), f"{folder}/sketches")
@@ -211,11 +248,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     texts = rows.groupBy("digest").agg(F.min(F.struct("row", "s")).alias("x")).select("digest", F.col("x.row").alias("node"), "x.s.*")
     texts = materialize(spark, texts, f"{folder}/texts")
 
+    def texts_of(some: DataFrame) -> DataFrame:
+        """Stored rows with their texts."""
+        return docs.select("row", "text").join(F.broadcast(some) if some.count() <= BROADCAST_ROWS else some, "row")
+
     def verified(some: DataFrame, name: str) -> DataFrame:
         """Those of some stored pairs whose texts are near duplicates."""
         ends = materialize(spark, some.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/{name}-ends")
-        few = ends.count() <= BROADCAST_ROWS
-        words = materialize(spark, docs.select("row", "text").join(F.broadcast(ends) if few else ends, "row"), f"{folder}/{name}-texts")
+        words = materialize(spark, texts_of(ends), f"{folder}/{name}-texts")
         both = some.join(words.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
         both = both.join(words.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(spark, both.select("a", "b", alike("text_a", "text_b").alias("alike")), f"{folder}/{name}").where("alike").select("a", "b")
@@ -243,6 +283,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         roots = components(roots.union(found))
         compared = compared.unionByName(apart)
 
+    # What the draws have missed.
+    apart = now.join(leaders.select("key"), "key", "left_semi").select(F.col("node").alias("row"), "group").distinct()
+    sets = texts_of(materialize(spark, apart, f"{folder}/apart")).select(F.col("row").alias("node"), "group", shingle_set("text").alias("shingles"))
+    rarest = materialize(spark, rarest_shingles(materialize(spark, sets, f"{folder}/sets")), f"{folder}/rarest")
+    missed = materialize(spark, possible_pairs(rarest).join(compared, ["a", "b"], "left_anti"), f"{folder}/missed")
+    if not missed.isEmpty():
+        roots = components(roots.union(verified(missed, "missed-links")))
+
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = materialize(spark, rows.select("id", "row", "digest").join(groups, "digest").drop("digest"), f"{folder}/members")
     least = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.count("*").alias("group_size"))

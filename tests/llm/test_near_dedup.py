@@ -59,6 +59,19 @@ def test_groups_equal_comparing_all_pairs(spark, scratch):
     assert near_duplicate_groups(frame.limit(0)).count() == 0
 
 
+def test_pairs_within_a_template_are_found(spark, scratch):
+    template, rows = prose(170, 1), []
+    for i in range(240):
+        own = prose(30, 100 + i).split()
+        rows.append((i, f"{template} {' '.join(own)}", None, None, None))
+        if i % 3 == 0:
+            rows.append((1000 + i, f"{template} {' '.join(own[:12])} {prose(18, 5000 + i)}", None, None, None))
+    groups = defaultdict(list)
+    for r in near_duplicate_groups(docs(spark, rows, scratch)).collect():
+        groups[r.group_id].append(str(r.doc_id))
+    assert sorted(map(sorted, groups.values())) == plain_groups(rows)
+
+
 def test_edits_equal_the_plain_recursion():
     rng = random.Random(1)
     for _ in range(200):
