@@ -4,6 +4,7 @@ Repetitive text compresses far better, and random characters far worse, than
 prose of the same length.  A text is rejected when the ratio of its compressed
 to its plain size lies outside the limits for its length, or when that holds
 for many of its fixed-size chunks (a long text can hide a repetitive part).
+The last chunk ends where the text ends, so that every byte is judged.
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def compression(text: bytes, pack) -> tuple[float, float, bool]:
         return 0.0, 0.0, False
     ratio = len(pack(text)) / len(text)
     low, high = next((low, high) for most, low, high in BANDS if len(text) <= most)
-    chunks = [len(pack(text[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = [*range(0, len(text) - CHUNK_BYTES, CHUNK_BYTES), len(text) - CHUNK_BYTES] if len(text) >= CHUNK_BYTES else []
+    chunks = [len(pack(text[i : i + CHUNK_BYTES])) / CHUNK_BYTES for i in starts]
     odd = sum(not CHUNK_LIMITS[0] <= r <= CHUNK_LIMITS[1] for r in chunks) / max(1, len(chunks))
     return ratio, odd, low <= ratio <= high and odd <= CHUNK_SHARE
 

@@ -45,5 +45,12 @@ def test_compression_bands_reject_repetitive_and_random_text(spark, scratch):
     assert {r.doc_id: r.kept for r in verdicts(docs(spark, rows, scratch))} == {1: True, 2: True, 3: False, 4: False, 5: False}
 
 
+def test_junk_is_found_at_the_start_and_at_the_end(spark, scratch):
+    # Made-up prose and random characters, 4 KB together.
+    good, junk = prose(600, 1)[:2_048], "".join(random.Random(6).choices(string.ascii_letters + string.digits + "+/", k=1_950))
+    rows = [(1, good + junk, *[None] * 3), (2, junk + good, *[None] * 3), (3, prose(1_200, 1)[:3_998], *[None] * 3)]
+    assert {r.doc_id: r.kept for r in verdicts(docs(spark, rows, scratch))} == {1: False, 2: False, 3: True}
+
+
 def test_empty_table(spark, scratch):
     assert verdicts(docs(spark, odd_rows(), scratch).limit(0)) == []
