@@ -27,8 +27,8 @@ from dqloop.llm.texts import slices
 from dqloop.sources.storage import materialize, new_work_dir
 
 ORDER = 3
-#: n-grams of two words and more enter the trie from this count; the mass of rarer ones goes to shorter contexts.
-MIN_COUNT = 2
+#: n-grams of two words and more enter the trie from this count: all of them, since most occur once.
+MIN_COUNT = 1
 DISCOUNT = 0.7
 ADDED = 0.1
 #: Tokens of the corpus for each part of a level.

@@ -61,6 +61,12 @@ def test_scores_equal_a_plain_model(spark, scratch):
     assert empty.levels == [] and len(frame.select(scorer(empty)("text")).collect()) == len(rows)
 
 
+def test_ngrams_seen_once_are_stored(spark, scratch):
+    frame = docs(spark, [(i, prose(30, i), *[None] * 3) for i in range(10)], scratch)
+    plain = Plain([r.text for r in frame.collect()])
+    assert [level.first_nodes[-1] for level in train(frame).levels] == [sum(len(g) == n for g in plain.grams) for n in (1, 2, 3)]
+
+
 def test_monotone_numbers_come_back():
     rng = np.random.default_rng(1)
     for n, step in ((1, 5), (700, 1), (5_000, 3), (3_000, 70_000)):
