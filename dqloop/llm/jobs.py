@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from dqloop.llm import language, ngrams, personal_data
 from dqloop.llm.byte_pairs import encoder
+from dqloop.llm.clustering import clusters
 from dqloop.llm.exact_dedup import duplicate_groups
+from dqloop.llm.infilling import arrange, restore
 from dqloop.llm.mixing import mix
 from dqloop.llm.near_dedup import near_duplicate_groups
 from dqloop.llm.quality import quality
+from dqloop.llm.repeats import without_repeats
 from dqloop.llm.sharding import build_directory, hash_bits, look_up
 from dqloop.llm.url_filter import judge, labelled_urls, train
 from dqloop.sources.tables import read_table
@@ -96,3 +99,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngrams.train(docs.where("NOT held_out"))
     scored = docs.select("doc_id", "held_out", ngrams.scorer(model)("text").alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with 16 centroids moved three times."""
+    return clusters(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without passages of 35 words or more that occur elsewhere too."""
+    kept = without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the output and of the text restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", arrange("text", "doc_id").alias("a")).select("doc_id", "a.*")
+    return docs.withColumn("restored_sha256", restore("output", "form")["sha256"]).drop("output")
