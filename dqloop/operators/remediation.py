@@ -94,17 +94,19 @@ def auto_approve(plan_df: DataFrame) -> DataFrame:
     return plan_df.withColumn("approval_status", F.when(auto, "APPROVED").otherwise(F.col("approval_status")))
 
 
+def valid_decisions(decisions: DataFrame) -> DataFrame:
+    """Decisions that are APPROVED or REJECTED after trimming spaces and upper casing, written so."""
+    return decisions.withColumn("decision", F.upper(F.btrim(F.col("decision"), F.lit(" ")))).where(F.col("decision").isin("APPROVED", "REJECTED"))
+
+
 def latest_decisions(decisions: DataFrame) -> DataFrame:
     """The current steward decision per (table_name, issue_type).
 
-    Valid decisions are APPROVED or REJECTED after trimming spaces and upper
-    casing; the latest ``decided_at`` wins, ties to the greatest decision_id.
-    Planned as an aggregate (max over a struct), not a window.
+    Of the valid decisions the latest ``decided_at`` wins, ties to the greatest
+    decision_id.  Planned as an aggregate (max over a struct), not a window.
     """
-    d = F.upper(F.btrim(F.col("decision"), F.lit(" ")))
-    valid = decisions.withColumn("__d", d).where(F.col("__d").isin("APPROVED", "REJECTED"))
-    win = valid.groupBy("table_name", "issue_type").agg(
-        F.max(F.struct("decided_at", "decision_id", F.col("__d").alias("decision"), "decided_by")).alias("w")
+    win = valid_decisions(decisions).groupBy("table_name", "issue_type").agg(
+        F.max(F.struct("decided_at", "decision_id", "decision", "decided_by")).alias("w")
     )
     return win.select(
         "table_name", "issue_type", "w.decision", "w.decision_id", "w.decided_by",

@@ -113,9 +113,20 @@ def latest_attempt(spark: SparkSession, path: str) -> str | None:
     return os.path.join(path, done[-1]) if done else None
 
 
+def latest_complete(spark: SparkSession, path: str, last: str) -> str | None:
+    """The newest attempt of several tables under ``path`` whose table ``last``, written after the others, is complete."""
+    attempts = [os.path.join(path, c) for c in child_folders(spark, path) if c.startswith("attempt=")]
+    return next((a for a in reversed(attempts) if is_written(spark, os.path.join(a, last))), None)
+
+
+def new_attempt(path: str) -> str:
+    """A folder under ``path`` that sorts after all earlier attempts."""
+    return os.path.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
 def write_attempt(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new attempt under ``path``; returns the attempt folder."""
-    target = os.path.join(path, f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    target = new_attempt(path)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
