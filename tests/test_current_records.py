@@ -28,6 +28,7 @@ def expected(folder):
         for n, line in lines.items():
             if n == 1 or line is None or line.count('"') % 2:
                 continue
+            line = line.translate({10: "\ue000", 13: "\ue001"})  # a line break is no end of a record here
             fields = [plain.value(v) for v in next(csv.reader([line], skipinitialspace=True), [])]
             if len(fields) == len(RAW_COLUMNS[target]) and fields[0] is not None:
                 key = target, fields[0].translate({0xE000: "\n", 0xE001: "\r"})
