@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqloop.sources import landing
-from dqloop.sources.storage import latest_complete, new_attempt, new_work_dir, write_table
+from dqloop.sources.storage import complete_attempts, new_attempt, new_work_dir, write_table
 from dqloop.sources.tables import RAW_COLUMNS, table_path
 
 STATE = (
@@ -50,8 +50,8 @@ class CurrentRecords:
         self.spark, self.folder = spark, folder
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        version = latest_complete(self.spark, self.folder, "files")
-        return self.spark.read.schema(schema).parquet(os.path.join(version, name)) if version else self.spark.createDataFrame([], schema)
+        versions = complete_attempts(self.spark, self.folder, "files")
+        return self.spark.read.schema(schema).parquet(os.path.join(versions[-1], name)) if versions else self.spark.createDataFrame([], schema)
 
     def files(self) -> DataFrame:
         return self._read("files", landing.SEEN_FILE)

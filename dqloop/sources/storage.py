@@ -113,10 +113,10 @@ def latest_attempt(spark: SparkSession, path: str) -> str | None:
     return os.path.join(path, done[-1]) if done else None
 
 
-def latest_complete(spark: SparkSession, path: str, last: str) -> str | None:
-    """The newest attempt of several tables under ``path`` whose table ``last``, written after the others, is complete."""
+def complete_attempts(spark: SparkSession, path: str, last: str) -> list[str]:
+    """Attempts of several tables under ``path``, oldest first, whose table ``last``, written after the others, is complete."""
     attempts = [os.path.join(path, c) for c in child_folders(spark, path) if c.startswith("attempt=")]
-    return next((a for a in reversed(attempts) if is_written(spark, os.path.join(a, last))), None)
+    return [a for a in attempts if is_written(spark, os.path.join(a, last))]
 
 
 def new_attempt(path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import re
@@ -102,3 +103,26 @@ def fixed(rule: dict, row: dict) -> str | None:
     if n is None or n >= 0:
         return v
     return str(-n) if kind == "ABSOLUTE" else rule["fix_value"] or "0"
+
+
+def landed_records(folder: str) -> list[tuple[str, str, int, dt.datetime, list]]:
+    """Target, file, line number, landing time and fields of well-formed records, but for files that repeat an earlier one."""
+    files = defaultdict(dict)
+    for r in table(folder, "landed_lines"):
+        files[r["target_table"], r["file_name"], r["landed_at"]][r["line_number"]] = r["line"]
+    first = {}
+    for (target, _, landed), lines in files.items():
+        content = target, tuple(sorted(lines.items()))
+        first[content] = min(landed, first.get(content, landed))
+    out = []
+    for (target, name, landed), lines in files.items():
+        if first[target, tuple(sorted(lines.items()))] < landed:
+            continue
+        for n, line in lines.items():
+            if n == 1 or line is None or line.count('"') % 2:
+                continue
+            line = line.translate({10: "\ue000", 13: "\ue001"})  # a line break is no end of a record here
+            fields = [value(v) for v in next(csv.reader([line], skipinitialspace=True), [])]
+            if len(fields) == len(RAW_COLUMNS[target]):
+                out.append((target, name, n, landed, [v and v.translate({0xE000: "\n", 0xE001: "\r"}) for v in fields]))
+    return out

@@ -1,6 +1,5 @@
 """Current records of landed files against plain Python; lines are made up for the tests."""
 
-import csv
 import datetime as dt
 import os
 from collections import defaultdict
@@ -10,30 +9,14 @@ from helpers import rows
 
 from dqloop.plans.current_records import CurrentRecords, landed_record_merge
 from dqloop.sources import landing
-from dqloop.sources.tables import RAW_COLUMNS
 
 
 def expected(folder):
-    files = defaultdict(dict)
-    for r in plain.table(folder, "landed_lines"):
-        files[r["target_table"], r["file_name"], r["landed_at"]][r["line_number"]] = r["line"]
-    first = {}
-    for (target, _, landed), lines in files.items():
-        content = target, tuple(sorted(lines.items()))
-        first[content] = min(landed, first.get(content, landed))
     current, versions = {}, defaultdict(int)
-    for (target, name, landed), lines in files.items():
-        if first[target, tuple(sorted(lines.items()))] < landed:
-            continue
-        for n, line in lines.items():
-            if n == 1 or line is None or line.count('"') % 2:
-                continue
-            line = line.translate({10: "\ue000", 13: "\ue001"})  # a line break is no end of a record here
-            fields = [plain.value(v) for v in next(csv.reader([line], skipinitialspace=True), [])]
-            if len(fields) == len(RAW_COLUMNS[target]) and fields[0] is not None:
-                key = target, fields[0].translate({0xE000: "\n", 0xE001: "\r"})
-                versions[key] += 1
-                current[key] = max(current.get(key, (landed, "", 0)), (landed, name, n))
+    for target, name, n, landed, (key, *_) in plain.landed_records(folder):
+        if key is not None:
+            versions[target, key] += 1
+            current[target, key] = max(current.get((target, key), (landed, "", 0)), (landed, name, n))
     return sorted((t, k, *v[1:], versions[t, k]) for (t, k), v in current.items())
 
 
