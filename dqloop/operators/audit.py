@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dqloop.functions.ids import stable_id
+from dqloop.sources.storage import read_slices, write_slice
 
 EVENT_COLUMNS = ("agent", "action", "table_name", "issue_type", "detail", "actor")
 
@@ -95,6 +97,12 @@ def log_event(spark, agent: str, action: str, table_name: str | None, issue_type
     )
 
 
+def record(event: DataFrame, path: str) -> None:
+    """Append a caller's own event (see :func:`log_event`) to the log at ``path``; the same event again adds none."""
+    name = event.select(stable_id(*[F.col(c) for c in EVENT_COLUMNS])).first()[0]
+    write_slice(stamp(event, name, F.current_timestamp()).drop("run_id"), path, "run_id", f"event-{name}")
+
+
 LOG_SCHEMA = (
     "log_id string, event_time timestamp, agent string, action string, table_name string, "
     "issue_type string, detail string, actor string"
@@ -103,10 +111,6 @@ LOG_SCHEMA = (
 
 def read_log(spark, path: str) -> DataFrame:
     """The audit log: every run's events, one slice per run id."""
-    from pyspark.sql.types import StructType
-
-    from dqloop.sources.storage import read_slices
-
     return read_slices(spark, path, StructType.fromDDL(LOG_SCHEMA), "run_id")
 
 

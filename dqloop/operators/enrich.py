@@ -2,10 +2,9 @@
 
 The model is any Python callable that takes a list of prompts and returns one
 text (or None) per prompt.  :func:`complete_missing` runs it inside
-``mapInPandas``, one call per Arrow batch, and only for rows whose target is
-still NULL -- so a re-run, or a row someone already wrote, costs nothing.
-Model calls are slow and may differ between attempts, so jobs write the
-completed table once and read it back rather than recomputing it.
+``mapInPandas``, one call per Arrow batch, on the distinct prompts of rows whose
+target is still NULL.  Rows themselves stay out of Python.  Model calls are slow
+and may differ between attempts, so answers are stored before they are used.
 
 No model is bundled.  :func:`facts_completer` is a deterministic offline
 stand-in that restates a prompt's facts; it lets every job run (and be
@@ -14,6 +13,7 @@ tested) without a model service.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqloop.operators.frames import combine_single_rows
+from dqloop.sources.storage import is_written, new_work_dir
 
 Completer = Callable[[list[str]], list]
 
@@ -34,20 +35,34 @@ def facts_completer(prompts: list[str]) -> list[str]:
     return out
 
 
-def complete_missing(df: DataFrame, target: str, prompt: Column, completer: Completer) -> DataFrame:
-    """``df`` with ``target`` filled from ``completer(prompt)`` where it is NULL."""
-    staged = df.withColumn("__prompt", F.when(F.col(target).isNull(), prompt))
-    schema = staged.schema
+ANSWERS = "prompt_hash string, answer string"
 
-    def fill(batches):
-        for pdf in batches:
-            todo = pdf[target].isna() & pdf["__prompt"].notna()
-            if todo.any():
-                texts = completer(pdf.loc[todo, "__prompt"].tolist())
-                pdf.loc[todo, target] = pd.Series(list(texts), index=pdf.index[todo], dtype="object")
-            yield pdf
 
-    return staged.mapInPandas(fill, schema).drop("__prompt")
+def complete_missing(df: DataFrame, target: str, prompt: Column, completer: Completer, answers: str | None = None) -> DataFrame:
+    """``df`` with ``target`` filled from ``completer(prompt)`` where it is NULL.
+
+    Each distinct prompt is asked once.  Answers are stored by the prompt's
+    hash before they are joined to their rows, so that a task lost later asks
+    nothing again; with a folder for ``answers`` later calls use them too.  A
+    prompt for which the model returns nothing is asked again next time.
+    """
+    spark = df.sparkSession
+    folder = answers or os.path.join(new_work_dir(spark, "answers"), "answers")
+    key = F.when(F.col(f"`{target}`").isNull(), F.sha2(prompt, 256))
+    open_prompts = df.select(key.alias("prompt_hash"), prompt.alias("prompt")).where("prompt_hash IS NOT NULL").dropDuplicates(["prompt_hash"])
+    if is_written(spark, folder):
+        open_prompts = open_prompts.join(spark.read.schema(ANSWERS).parquet(folder), "prompt_hash", "left_anti")
+
+    def ask(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"prompt_hash": pdf["prompt_hash"], "answer": pd.Series(list(completer(pdf["prompt"].tolist())), index=pdf.index, dtype="object")})
+
+    open_prompts.mapInPandas(ask, ANSWERS).where("answer IS NOT NULL").write.mode("append").parquet(folder)
+    # Two calls at the same time can both have asked.
+    known = spark.read.schema(ANSWERS).parquet(folder).groupBy(F.col("prompt_hash").alias("__hash")).agg(F.min("answer").alias("__answer"))
+    filled = df.withColumn("__prompt", key).join(known, F.col("__prompt") == F.col("__hash"), "left")
+    return filled.withColumn(target, F.coalesce(F.col(f"`{target}`"), F.col("__answer"))).drop("__prompt", "__hash", "__answer")
 
 
 def root_cause_prompt() -> Column:

@@ -11,6 +11,7 @@ recomputing its lineage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -262,14 +263,15 @@ def apply_fixes(
 
     Writes every repaired table (partitioned by route) under ``out_dir`` and
     returns it together with the plan with applied rows marked executed.  A
-    table already written by an interrupted run is reused, so a restart
-    resumes; inputs are never modified.  Applying an executed plan again
+    table already written by an interrupted run with the same approvals is
+    reused, so a restart resumes; inputs are never modified.  Applying an executed plan again
     finds nothing to run and keeps every row.
     """
     todo = runnable(plan_df, rules, method_order).select("rule_id").collect()  # one row per rule at most
     approved = {row["rule_id"] for row in todo}
     by_id = {r.rule_id: r for r in rules}
-    repair = Repair(out_dir, {src: StructType(list(df.schema.fields)) for src, df in tables.items()})
+    chosen = hashlib.sha256(",".join(sorted(approved)).encode()).hexdigest()[:16]
+    repair = Repair(os.path.join(out_dir, chosen), {src: StructType(list(df.schema.fields)) for src, df in tables.items()})
     parents: dict[str, DataFrame] = {}
     for _, source in parents_first(rules):
         mine = [by_id[i] for i in sorted(approved) if by_id[i].source_table == source]

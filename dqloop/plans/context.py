@@ -63,10 +63,13 @@ def run_id_for(base_dir: str, as_of: dt.date) -> str:
 
 
 def load_inputs(
-    spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, tables: dict[str, DataFrame] | None = None
+    spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, tables: dict[str, DataFrame] | None = None, run_id: str | None = None
 ) -> Inputs:
-    """Read the raw tables (normalized) and the rule pack from ``base_dir``."""
+    """Read the raw tables (normalized) and the rule pack from ``base_dir``.
+
+    Without a ``run_id`` the folder and the date name the run.
+    """
     rules = rules_from_frame(read_table(spark, base_dir, "dq_rules"))
     if tables is None:
         tables = read_raw_tables(spark, base_dir)
-    return Inputs(spark, base_dir, tables, rules, as_of, run_id_for(base_dir, as_of))
+    return Inputs(spark, base_dir, tables, rules, as_of, run_id or run_id_for(base_dir, as_of))

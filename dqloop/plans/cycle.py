@@ -18,7 +18,7 @@ from dqloop.operators import audit, detect, remediation, scoring, validation
 from dqloop.operators.remediation import Repair
 from dqloop.plans.context import AS_OF, Inputs, load_inputs
 from dqloop.plans.scan import with_issue_ids
-from dqloop.sources.storage import latest_attempt, new_work_dir, read_slices, stage, write_slice
+from dqloop.sources.storage import new_work_dir, read_slices, stage, write_slice
 from dqloop.sources.tables import read_table
 
 
@@ -28,12 +28,16 @@ class QualityRun:
     ``approval`` chooses how review-requiring fixes are decided: ``"steward"``
     applies the stewards' current decisions, ``"all"`` approves every fix,
     ``"auto"`` approves only fixes that need no review.
+
+    Tables that outlive a run (score history, quarantine, audit log) lie under
+    ``store``, which is the run's own folder unless several runs share one.
     """
 
-    def __init__(self, inp: Inputs, out_dir: str, decisions: DataFrame | None = None, approval: str = "steward"):
+    def __init__(self, inp: Inputs, out_dir: str, decisions: DataFrame | None = None, approval: str = "steward", store: str | None = None):
         self.inp = inp
         self.spark = inp.spark
         self.out_dir = out_dir
+        self.store = store or out_dir
         self.decisions = decisions
         self.approval = approval
         self._repair: Repair | None = None
@@ -132,12 +136,10 @@ class QualityRun:
         )
 
     def history(self) -> DataFrame:
-        """Scores stored under BEFORE/AFTER labels; writing a label again
-        replaces that label's rows."""
-        path = self.path("dq_health_history")
+        """Scores stored under BEFORE/AFTER labels, in place of what a label held before."""
+        path = os.path.join(self.store, "dq_health_history")
         for label, scores in ((validation.BEFORE, self.scores), (validation.AFTER, self.after_scores)):
-            if latest_attempt(self.spark, os.path.join(path, f"run_label={label}")) is None:
-                write_slice(validation.labelled(scores(), label).drop("run_label"), path, "run_label", label)
+            write_slice(validation.labelled(scores(), label).drop("run_label"), path, "run_label", label)
         schema = validation.labelled(self.scores(), validation.BEFORE).drop("run_label").schema
         return read_slices(self.spark, path, schema, "run_label")
 
@@ -148,7 +150,7 @@ class QualityRun:
     # -- audit ----------------------------------------------------------------
     def audit_log(self, analysis: DataFrame | None = None, log_path: str | None = None) -> DataFrame:
         """This run's events, written into the audit log partition of the run."""
-        path = log_path or self.path("dq_governance_log")
+        path = log_path or os.path.join(self.store, "dq_governance_log")
         events = audit.run_events(self.issues(), self.executed_plan(), self.scores(), self.after_scores(), analysis)
         stamped = audit.stamp(events, self.inp.run_id, F.current_timestamp()).drop("run_id")
         write_slice(stamped, path, "run_id", self.inp.run_id)
@@ -185,8 +187,15 @@ class QualityRun:
 
 
 def start_run(spark: SparkSession, base_dir: str, purpose: str, approval: str = "steward",
-              as_of: dt.date = AS_OF, tables: dict[str, DataFrame] | None = None) -> QualityRun:
-    """A fresh run over the tables in ``base_dir`` under the shared work folder."""
-    inp = load_inputs(spark, base_dir, as_of, tables)
+              as_of: dt.date = AS_OF, tables: dict[str, DataFrame] | None = None,
+              out_dir: str | None = None, run_id: str | None = None) -> QualityRun:
+    """A run over the tables in ``base_dir``.
+
+    Without ``out_dir`` it is a fresh one under the shared work folder.  With
+    it the run's stages lie under ``<out_dir>/runs/<run id>``, so that the same
+    run goes on where it stopped, and its lasting tables under ``out_dir``.
+    """
+    inp = load_inputs(spark, base_dir, as_of, tables, run_id)
     decisions = read_table(spark, base_dir, "steward_decisions") if approval == "steward" else None
-    return QualityRun(inp, new_work_dir(spark, purpose), decisions, approval)
+    folder = os.path.join(out_dir, "runs", inp.run_id) if out_dir else new_work_dir(spark, purpose)
+    return QualityRun(inp, folder, decisions, approval, out_dir)

@@ -1,7 +1,8 @@
 """Jobs that add text to issues, plan rows and the executive summary.
 
 Each job takes an optional ``completer`` (see :mod:`dqloop.operators.enrich`);
-without one the offline stand-in is used.
+without one the offline stand-in is used.  Calls that name the same folder for
+``answers`` ask the model each prompt once.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from dqloop.operators import enrich
 from dqloop.plans.cycle import start_run
 from dqloop.plans.repair import seed_analysis
-from dqloop.sources.storage import write_table
+from dqloop.sources.storage import is_written, write_table
 
 
-def _analysis(spark: SparkSession, base_dir: str, completer, purpose: str, with_impact: bool):
+def _analysis(spark: SparkSession, base_dir: str, completer, purpose: str, with_impact: bool, answers: str | None):
     completer = completer or enrich.facts_completer
     run = start_run(spark, base_dir, purpose)
-    a = enrich.complete_missing(seed_analysis(run.issues()), "root_cause", enrich.root_cause_prompt(), completer)
+    a = enrich.complete_missing(seed_analysis(run.issues()), "root_cause", enrich.root_cause_prompt(), completer, answers)
     if with_impact:
-        a = enrich.complete_missing(a, "business_impact", enrich.business_impact_prompt(), completer)
+        a = enrich.complete_missing(a, "business_impact", enrich.business_impact_prompt(), completer, answers)
     path = run.path("dq_issue_analysis")
     write_table(a.withColumn("analyzed_at", F.current_timestamp()), path)
     return run, spark.read.parquet(path)
@@ -43,31 +44,31 @@ def _never(prompts):
     raise AssertionError("the model was called for a row that already has text")
 
 
-def root_cause_text(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
+def root_cause_text(spark: SparkSession, base_dir: str, completer=None, answers: str | None = None) -> DataFrame:
     """A likely root cause for each open issue."""
-    _, a = _analysis(spark, base_dir, completer, "root-cause", with_impact=False)
+    _, a = _analysis(spark, base_dir, completer, "root-cause", with_impact=False, answers=answers)
     return a.select("issue_type", "table_name", "severity", "affected_rows", "root_cause")
 
 
-def business_impact_text(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
+def business_impact_text(spark: SparkSession, base_dir: str, completer=None, answers: str | None = None) -> DataFrame:
     """The business impact of each open issue, given its root cause."""
-    _, a = _analysis(spark, base_dir, completer, "impact", with_impact=True)
+    _, a = _analysis(spark, base_dir, completer, "impact", with_impact=True, answers=answers)
     return a.select("issue_type", "table_name", "severity", "root_cause", "business_impact")
 
 
-def issue_explanation(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
+def issue_explanation(spark: SparkSession, base_dir: str, completer=None, answers: str | None = None) -> DataFrame:
     """Root cause and business impact for every open issue, written to the
     analysis table."""
-    _, a = _analysis(spark, base_dir, completer, "explanation", with_impact=True)
+    _, a = _analysis(spark, base_dir, completer, "explanation", with_impact=True, answers=answers)
     return a.select("issue_type", "table_name", "severity", "affected_rows", "impact_level", "root_cause", "business_impact")
 
 
-def recommended_action_text(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
+def recommended_action_text(spark: SparkSession, base_dir: str, completer=None, answers: str | None = None) -> DataFrame:
     """A recommended action for each plan row."""
     completer = completer or enrich.facts_completer
     run = start_run(spark, base_dir, "recommend")
     plan = run.plan().withColumn("recommended_action", F.lit(None).cast("string"))
-    done = enrich.complete_missing(plan, "recommended_action", enrich.recommendation_prompt(), completer)
+    done = enrich.complete_missing(plan, "recommended_action", enrich.recommendation_prompt(), completer, answers)
     path = run.path("dq_remediation_plan_text")
     write_table(done, path)
     return spark.read.parquet(path).select("issue_type", "table_name", "fix_method", "risk_level", "recommended_action")
@@ -79,24 +80,26 @@ def executive_summary_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.summary_facts(run.scores(), run.issues())
 
 
-def write_summary(run, completer) -> str:
-    """Generate the executive summary and append it to the run's summaries."""
+def write_summary(run, completer, path: str) -> None:
+    """Generate the executive summary and append it to those at ``path``."""
     facts = enrich.summary_facts(run.scores(), run.issues()).withColumn("summary_text", F.lit(None).cast("string"))
     done = enrich.complete_missing(facts, "summary_text", enrich.summary_prompt(), completer)
-    path = run.path("dq_exec_summary")
     done.select("summary_text", F.current_timestamp().alias("generated_at")).write.mode("append").parquet(path)
-    return path
 
 
-def executive_summary_text(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
-    """A three-sentence briefing from the summary facts, stored with its time."""
+def executive_summary_text(spark: SparkSession, base_dir: str, completer=None, summaries: str | None = None) -> DataFrame:
+    """A three-sentence briefing from the summary facts, stored with its time.
+
+    Returns all summaries stored in the folder ``summaries``.
+    """
     run = start_run(spark, base_dir, "summary")
-    path = write_summary(run, completer or enrich.facts_completer)
+    path = summaries or run.path("dq_exec_summary")
+    write_summary(run, completer or enrich.facts_completer, path)
     return spark.read.parquet(path)
 
 
-def latest_summary(spark: SparkSession, base_dir: str, completer=None) -> DataFrame:
-    """The most recent stored executive summary."""
-    run = start_run(spark, base_dir, "latest-summary")
-    path = write_summary(run, completer or enrich.facts_completer)
-    return spark.read.parquet(path).orderBy(F.col("generated_at").desc()).limit(1)
+def latest_summary(spark: SparkSession, base_dir: str, completer=None, summaries: str | None = None) -> DataFrame:
+    """The most recent summary stored in the folder ``summaries``; one is written first where there is none."""
+    stored = summaries if summaries and is_written(spark, summaries) else None
+    texts = spark.read.parquet(stored) if stored else executive_summary_text(spark, base_dir, completer, summaries)
+    return texts.orderBy(F.col("generated_at").desc()).limit(1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqloop.sources import landing
-from dqloop.sources.storage import is_written, new_work_dir, read_back, stage, write_table
+from dqloop.sources.storage import is_written, new_work_dir, read_back, settled, stage, write_table
 from dqloop.sources.tables import RAW_COLUMNS, raw_schema, table_path
 
 
@@ -40,11 +40,14 @@ def land_files(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
     )
 
 
-def land_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def land_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every landed file into the five raw tables (malformed lines kept
-    aside); per target: files, data lines, rows loaded, rows malformed."""
+    aside); per target: files, data lines, rows loaded, rows malformed.
+
+    With the ``out_dir`` of a call that stopped the load goes on from there.
+    """
     lines = landing.read_landed(spark, table_path(base_dir, "landed_lines"))
-    return land_files(spark, lines, new_work_dir(spark, "landing"))
+    return land_files(spark, lines, out_dir or new_work_dir(spark, "landing"))
 
 
 def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,6 +70,10 @@ def resent_file_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 PREVIOUS_LOAD_BEFORE = dt.datetime(2026, 1, 1)
 
 
+#: What the load log keeps of every file seen; its batch is where its records went.
+LOAD_LOG = landing.SEEN_FILE + ", batch string"
+
+
 def incremental_load(spark: SparkSession, lines: DataFrame, log_path: str, raw_root: str) -> DataFrame:
     """Load files not yet in the load log (and not repeats) into the raw tables.
 
@@ -74,14 +81,10 @@ def incremental_load(spark: SparkSession, lines: DataFrame, log_path: str, raw_r
     file seen -- loaded, or skipped as a repeat -- to the log, which is
     written last.  A re-run therefore finds nothing new; a run stopped before
     its log entry only leaves a batch folder that no log entry points to.
+    Logged files are not read again: the log keeps their fingerprints.
     """
-    files = landing.file_summary(lines).select("file_name", "target_table", "landed_at")
-    loaded = spark.read.schema("file_name string, batch string, status string").parquet(log_path) if is_written(spark, log_path) else None
-    repeats = landing.repeated_files(lines).select("file_name").withColumn("repeat", F.lit(True))
-    todo = files.join(repeats, "file_name", "left").fillna(False, subset=["repeat"])
-    if loaded is not None:
-        todo = todo.join(loaded.select("file_name"), "file_name", "left_anti")
-    todo = todo.cache()
+    seen = spark.read.schema(LOAD_LOG).parquet(log_path) if is_written(spark, log_path) else spark.createDataFrame([], LOAD_LOG)
+    todo = settled(landing.unseen_files(lines, seen.drop("batch")), "new-files")
     new_files = todo.where(~F.col("repeat")).select("file_name")
     batch = new_work_dir(spark, "batch").rsplit("/", 1)[-1]
     parsed = landing.parse_lines(lines.join(new_files, "file_name", "left_semi"))
@@ -111,25 +114,24 @@ def incremental_load(spark: SparkSession, lines: DataFrame, log_path: str, raw_r
     )
     report_path = os.path.join(batch_dir, "_report")
     write_table(report, report_path)
-    todo.select(
-        "file_name", F.lit(batch).alias("batch"), F.when(F.col("repeat"), "repeat").otherwise("loaded").alias("status")
-    ).write.mode("append").parquet(log_path)
-    todo.unpersist()
+    todo.withColumn("batch", F.lit(batch)).write.mode("append").parquet(log_path)
     return spark.read.parquet(report_path)
 
 
-def incremental_landing_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load only files not loaded before (files landed before 2026-01-01 were
-    loaded by a previous run), skipping re-delivered files."""
+def incremental_landing_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load only files not loaded before, skipping re-delivered ones.
+
+    The first call in an ``out_dir`` takes files landed before 2026-01-01 as
+    loaded by an earlier system; later calls load what landed since.
+    """
     lines = landing.read_landed(spark, table_path(base_dir, "landed_lines"))
-    root = new_work_dir(spark, "incremental")
+    root = out_dir or new_work_dir(spark, "incremental")
     log_path = os.path.join(root, "load_log")
-    raw_root = os.path.join(root, "raw")
-    earlier = lines.where(F.col("landed_at") < F.lit(PREVIOUS_LOAD_BEFORE))
-    write_table(
-        earlier.select("file_name").distinct().withColumns({"batch": F.lit("previous"), "status": F.lit("loaded")}), log_path
-    )
-    return incremental_load(spark, lines, log_path, raw_root)
+    if not is_written(spark, log_path):
+        earlier = lines.where(F.col("landed_at") < F.lit(PREVIOUS_LOAD_BEFORE))
+        known = landing.unseen_files(earlier, spark.createDataFrame([], landing.SEEN_FILE))
+        write_table(known.withColumn("batch", F.lit("previous")), log_path)
+    return incremental_load(spark, lines, log_path, os.path.join(root, "raw"))
 
 
 def raw_table_from_batches(spark: SparkSession, raw_root: str, log_path: str, target: str) -> DataFrame:
@@ -140,6 +142,6 @@ def raw_table_from_batches(spark: SparkSession, raw_root: str, log_path: str, ta
     retry under a new batch id).
     """
     schema = raw_schema(RAW_COLUMNS[target]).add("batch", "string")
-    batches = spark.read.schema("file_name string, batch string, status string").parquet(log_path).select("batch").distinct()
+    batches = spark.read.schema("batch string").parquet(log_path).distinct()
     rows = spark.read.schema(schema).parquet(os.path.join(raw_root, target))
     return rows.join(batches, "batch", "left_semi").select(*RAW_COLUMNS[target])

@@ -3,6 +3,7 @@ validation, audit and the views a reviewer reads."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,12 +13,14 @@ from pyspark.sql.window import Window
 
 from dqloop.functions.severity import impact_level, severity_rank
 from dqloop.functions.values import is_true
-from dqloop.operators import checks, fixes, remediation
+from dqloop.operators import audit, checks, fixes, remediation
 from dqloop.operators.frames import combine_single_rows, union_all
 from dqloop.operators.rules import parents_first
-from dqloop.plans.context import load_inputs
+from dqloop.plans.context import AS_OF, load_inputs
 from dqloop.plans.cycle import start_run
-from dqloop.sources.storage import child_folders, is_written, new_work_dir, read_back, read_slices, write_slice, write_table
+from dqloop.sources.storage import (
+    child_folders, is_written, latest_attempt, new_work_dir, read_back, read_slices, write_attempt, write_slice, write_table,
+)
 from dqloop.sources.tables import read_table
 
 
@@ -40,11 +43,11 @@ def auto_approve_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def steward_decision_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+def steward_decision_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current decision per (table, issue type), upserted into the
     current-decision table."""
     latest = remediation.latest_decisions(read_table(spark, base_dir, "steward_decisions"))
-    table = os.path.join(new_work_dir(spark, "decisions"), "current_decisions")
+    table = os.path.join(out_dir or new_work_dir(spark, "decisions"), "current_decisions")
     return upsert_decisions(spark, latest, table)
 
 
@@ -261,9 +264,19 @@ def quarantine_amount_mismatches(spark: SparkSession, base_dir: str) -> DataFram
 # The loop and its views
 # --------------------------------------------------------------------------
 
-def apply_approved_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply approved fixes parents first; rows in, kept, quarantined, dropped."""
-    return start_run(spark, base_dir, "apply").repair_counts()
+def apply_approved_fixes(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF, run_id: str | None = None
+) -> DataFrame:
+    """Apply approved fixes parents first; rows in, kept, quarantined, dropped.
+
+    Quarantined rows are appended to ``<source table>_quarantine`` under
+    ``out_dir``.  A run that is called again there repairs nothing anew and its
+    rows stay once in quarantine.
+    """
+    run = start_run(spark, base_dir, "apply", as_of=as_of, out_dir=out_dir, run_id=run_id)
+    for source in run.inp.tables:
+        append_quarantine(run.repair().route(spark, source, "quarantined"), run.store, source, run.inp.run_id)
+    return run.repair_counts()
 
 
 def remediation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,16 +286,33 @@ def remediation_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def post_fix_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scan and score the repaired tables again and compare with before."""
-    return start_run(spark, base_dir, "validation").comparison()
+def post_fix_validation(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF, run_id: str | None = None
+) -> DataFrame:
+    """Scan and score the repaired tables again and compare with before.
+
+    The scores are stored by label in ``dq_health_history`` under ``out_dir``,
+    in place of those of an earlier call.
+    """
+    return start_run(spark, base_dir, "validation", as_of=as_of, out_dir=out_dir, run_id=run_id).comparison()
 
 
-def governance_recording(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The run's audit events (no text model, so no explanation events)."""
-    return start_run(spark, base_dir, "audit").audit_log().select(
-        "agent", "action", "table_name", "issue_type", "detail", "actor"
-    )
+def governance_recording(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF, run_id: str | None = None
+) -> DataFrame:
+    """The run's audit events (no text model, so no explanation events).
+
+    They go to ``dq_governance_log`` under ``out_dir``, the log that
+    :func:`record_event` and the log of steward decisions can share.
+    """
+    run = start_run(spark, base_dir, "audit", as_of=as_of, out_dir=out_dir, run_id=run_id)
+    return run.audit_log().select(*audit.EVENT_COLUMNS)
+
+
+def record_event(spark: SparkSession, out_dir: str, agent: str, action: str, **facts: str | None) -> None:
+    """Add one event to the audit log under ``out_dir``; ``facts`` are its other columns."""
+    event = audit.log_event(spark, agent, action, *[facts.get(c) for c in ("table_name", "issue_type", "detail")], facts.get("actor") or "SYSTEM")
+    audit.record(event, os.path.join(out_dir, "dq_governance_log"))
 
 
 def full_quality_cycle(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -294,7 +324,7 @@ def full_quality_cycle(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     run = start_run(spark, base_dir, "cycle")
     if out_dir is not None:
-        run.out_dir = out_dir
+        run.out_dir = run.store = out_dir
     return run.run_all()
 
 
@@ -379,12 +409,16 @@ def seed_analysis(issues: DataFrame, existing: DataFrame | None = None) -> DataF
     )
 
 
-def analysis_seed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seed the analysis table from open issues, impact level from severity."""
-    run = start_run(spark, base_dir, "analysis")
+def analysis_seed(spark: SparkSession, base_dir: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Seed the analysis table from open issues, impact level from severity.
+
+    What the run's analysis under ``out_dir`` already holds stays.
+    """
+    run = start_run(spark, base_dir, "analysis", out_dir=out_dir, run_id=run_id)
     path = run.path("dq_issue_analysis")
-    write_table(seed_analysis(run.issues()), path)
-    return spark.read.parquet(path).select(
+    before = latest_attempt(spark, path)
+    write_attempt(seed_analysis(run.issues(), spark.read.parquet(before) if before else None), path)
+    return spark.read.parquet(latest_attempt(spark, path)).select(
         "issue_type", "table_name", "severity", "affected_rows", "impact_level", "root_cause", "business_impact"
     )
 

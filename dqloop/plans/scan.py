@@ -3,6 +3,7 @@ table, and both scoring models."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from dqloop.functions.severity import severity_rank
 from dqloop.functions.values import NULL_TOKENS, normalize
 from dqloop.operators import detect, scoring
 from dqloop.operators.frames import combine_single_rows, union_all
-from dqloop.plans.context import Inputs, load_inputs
-from dqloop.sources.storage import new_work_dir, read_back, write_table
+from dqloop.plans.context import AS_OF, Inputs, load_inputs
+from dqloop.sources.storage import latest_attempt, new_work_dir, read_back, read_slices, write_attempt, write_slice, write_table
 from dqloop.sources.tables import RAW_COLUMNS, REPORTED_NAME, read_raw_table
 
 
@@ -156,24 +157,30 @@ def row_level_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_back(spark, path, rows.schema, ["table_name"])
 
 
-def quality_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+def quality_scan(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF, run_id: str | None = None
+) -> DataFrame:
     """Run the whole rule pack; one OPEN issue per failing rule, written to an
-    issues table with ids that are stable for the same run."""
-    inp = load_inputs(spark, base_dir)
+    issues table with ids that are stable for the same run.
+
+    In an ``out_dir`` that several scans share, a scan replaces the earlier one
+    of the same run.
+    """
+    inp = load_inputs(spark, base_dir, as_of, run_id=run_id)
     found = with_issue_ids(issues_of(inp), inp.run_id, "scan").withColumn("detected_at", F.current_timestamp())
-    path = os.path.join(new_work_dir(spark, "scan"), "dq_issues")
-    write_table(found, path)
-    return spark.read.parquet(path).select(
+    path = os.path.join(out_dir or new_work_dir(spark, "scan"), "dq_issues")
+    write_slice(found, path, "run_id", inp.run_id)
+    return read_slices(spark, path, found.schema, "run_id").where(F.col("run_id") == inp.run_id).select(
         "rule_id", "table_name", "column_name", "issue_type", "severity", "penalty", "affected_rows", "status"
     )
 
 
-def health_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Volume-aware score of every table plus OVERALL, stored as the score table."""
-    inp = load_inputs(spark, base_dir)
-    path = os.path.join(new_work_dir(spark, "scores"), "dq_health_score")
-    write_table(volume_scores_of(inp).withColumn("scored_at", F.current_timestamp()), path)
-    return spark.read.parquet(path).select("table_name", "total_penalty", "health_score", "business_risk")
+def health_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Volume-aware score of every table plus OVERALL, stored in place of the scores before it."""
+    inp = load_inputs(spark, base_dir, as_of)
+    path = os.path.join(out_dir or new_work_dir(spark, "scores"), "dq_health_score")
+    write_attempt(volume_scores_of(inp).withColumn("scored_at", F.current_timestamp()), path)
+    return spark.read.parquet(latest_attempt(spark, path)).select("table_name", "total_penalty", "health_score", "business_risk")
 
 
 def issue_penalties(spark: SparkSession, base_dir: str) -> DataFrame:
