@@ -57,20 +57,20 @@ def frequent(rows: DataFrame, column: str, counters: int = COUNTERS) -> DataFram
     return sums.withColumn("least", least).where(F.col(column).isNotNull() & (F.col("seen") >= F.col("least"))).select(column)
 
 
-def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """Each row's group of equal texts.
 
     Returns ``id_column``, ``text_sha256``, ``keep_id`` (the smallest id of the
     group), ``group_size`` and ``kept``, one row per input row; exactly one row
     of each group is kept, also where the smallest id is repeated.  Null ids
     come last; null texts count as empty.  ``row`` numbers the
-    input's rows, by their ``_row`` if they have it.
+    input's rows, by the column that the argument ``row`` names if there is one.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "exact-dedup")
     digest = F.sha2(normalized(text), 256).alias("text_sha256")
     rows = materialize(
-        spark, docs.select(F.col(id_column).alias("id"), digest, row_number(docs).alias("row")), f"{folder}/digests"
+        spark, docs.select(F.col(id_column).alias("id"), digest, row_number(row).alias("row")), f"{folder}/digests"
     )
     first = F.struct(F.col("id").isNull(), "id", "row")
     heavy = F.broadcast(frequent(rows, "text_sha256"))

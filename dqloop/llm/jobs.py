@@ -22,6 +22,7 @@ from dqloop.llm.quality import quality
 from dqloop.llm.repeats import without_repeats
 from dqloop.llm.sharding import build_directory, hash_bits, look_up
 from dqloop.llm.url_filter import judge, labelled_urls, train
+from dqloop.sources.storage import settled
 from dqloop.sources.tables import read_table
 
 #: Verdict, host and start of the path.
@@ -50,6 +51,7 @@ def byte_pair_digests(spark: SparkSession, folder: str, tokenizers: str | None =
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document; shards hold at most 128 MiB of text."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.octet_length("text").alias("bytes"), hash_bits("doc_id").alias("bits"))
+    docs = settled(docs, "hash-bits")
     return look_up(docs, build_directory(docs)).drop("bits")
 
 

@@ -74,12 +74,12 @@ def block_quotas(shares: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
 
 def mix(
     docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 1,
-    shard_words: int = SHARD_WORDS,
+    shard_words: int = SHARD_WORDS, row: str | None = None,
 ) -> DataFrame:
     """How many words the mix takes of each document.
 
-    ``docs`` has ``doc_id``, ``source`` and ``text``; ``row`` is its
-    ``_row`` if it has that, else a new number.  Returns ``doc_id``, ``source``,
+    ``docs`` has ``doc_id``, ``source`` and ``text``; ``row`` is the
+    number in the column that the argument names, else a new one.  Returns ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target`` (of the source), ``taken`` (words,
     repeats counted), ``shard`` and ``row``, one row per document.  No document
     is taken more than ``most`` times.  Null sources are one source; null and
@@ -90,7 +90,7 @@ def mix(
     folder = new_work_dir(spark, "mixing")
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = materialize(
-        spark, docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("order"), row_number(docs).alias("row")),
+        spark, docs.select("doc_id", "source", word_count("text").alias("size"), order.alias("order"), row_number(row).alias("row")),
         f"{folder}/sizes",
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dqloop.llm.components import components
 from dqloop.llm.exact_dedup import normalized
-from dqloop.llm.rows import ROW, numbered
+from dqloop.llm.rows import numbered
 from dqloop.llm.texts import TextSlice, mix, slices
 from dqloop.sources.storage import materialize, new_work_dir
 
@@ -229,20 +229,22 @@ def possible_pairs(rarest: DataFrame) -> DataFrame:
     return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """Each row's group of near duplicates.
 
-    Texts are read again to compare them, so rows without a stored number
-    ``_row`` are stored with one first; ``row`` is that number.  Returns ``id_column``, ``group_id`` (the smallest id in the group), ``group_size``,
-    ``kept`` and ``row``, one row per input row; one row of each group is kept.
+    Texts are read again to compare them, so unless ``row`` names a column of
+    stored numbers, they are stored with one first.  Returns ``id_column``,
+    ``group_id`` (the smallest id in the group), ``group_size``, ``kept`` and
+    ``row`` (the number), one row per input row; one row of each group is kept.
     Groups are joined by chains of similar texts.  Texts that differ in white
     space alone are equal, as are null and empty texts.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-dedup")
     sketches, shingle_set, alike = _udfs()
-    docs = numbered(docs if ROW in docs.columns else docs.select(id_column, text))
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(ROW).alias("row"))
+    if row is None:
+        docs, row = numbered(docs.select(id_column, text))
+    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(row).alias("row"))
     rows = materialize(spark, docs.select("id", "row", F.sha2(F.trim(normalized("text")), 256).alias("digest"), sketches("text").alias("s")), f"{folder}/sketches")
     # Equal texts have equal sketches; one row stands for all.
     texts = rows.groupBy("digest").agg(F.min(F.struct("row", "s")).alias("x")).select("digest", F.col("x.row").alias("node"), "x.s.*")

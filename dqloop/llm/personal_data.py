@@ -56,18 +56,38 @@ def _luhn(card: Column) -> Column:
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """All matches: an array of ``start``, ``end``, ``match`` and ``before`` (up to 40 characters), in code points."""
-    between = F.split(text, pattern, -1)
-    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), between, lambda m, b: F.struct(m.alias("match"), b.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)").alias("out"))
-
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.length(x["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"), F.right(x["gap"], F.lit(40)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
-
-    return F.aggregate(F.filter(found, lambda x: x["match"].isNotNull()), start, step, lambda done: done["out"])
+    """All matches: an array of ``start``, ``end``, ``match`` and ``before`` (up to 40 characters), in code points.
+
+    Adding to an array copies it.  So matches are placed in groups of about the
+    square root of their number, and each group from where it starts.
+    """
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda m, b: F.struct(m.alias("match"), b.alias("gap")))
+    found = F.filter(found, lambda x: x["match"].isNotNull())
+    size = F.greatest(F.lit(16), F.ceil(F.sqrt(F.size(found))).cast("int"))
+
+    def length(group: Column) -> Column:
+        return F.aggregate(group, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["match"]))
+
+    def place(group: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)").alias("out"))
+
+        def step(done: Column, x: Column) -> Column:
+            begin = done["at"] + F.length(x["gap"])
+            end = begin + F.length(x["match"])
+            span = F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"), F.right(x["gap"], F.lit(40)).alias("before"))
+            return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+
+        return F.aggregate(group, start, step, lambda done: done["out"])
+
+    def placed(x: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(x["found"]) - 1) / x["size"]).cast("int")), lambda i: F.slice(x["found"], i * x["size"] + 1, x["size"]))
+        starts = F.aggregate(groups, F.array(F.lit(0)), lambda at, group: F.concat(at, F.array(F.element_at(at, -1) + length(group))))
+        return F.flatten(F.zip_with(groups, F.slice(starts, 1, F.size(groups)), place))
+
+    none = F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)")
+    # The transform gives the matches a name, so that they are searched for once.
+    once = F.transform(F.array(F.struct(found.alias("found"), size.alias("size"))), lambda x: F.when(F.size(x["found"]) > 0, placed(x)).otherwise(none))
+    return F.get(once, F.lit(0))
 
 
 def _base(text: Column, kind: str) -> Column:

@@ -1,7 +1,8 @@
 """Numbers documents, and carries decisions on numbered rows back to them.
 
 Spark numbers rows by how it splits the files, which can differ between two
-scans of the same files.  So the numbers are stored with the documents.
+scans of the same files.  So the numbers are stored with the documents, in a
+column whose name no other has.
 """
 
 from __future__ import annotations
@@ -13,35 +14,41 @@ from dqloop.sources.storage import settled
 
 #: Decisions are broadcast up to so many rows, 16 bytes each, and joined by a shuffle beyond.
 BROADCAST_ROWS = 2_000_000
-ROW = "_row"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a number ``_row`` for every row; as they are if they have it."""
-    return docs if ROW in docs.columns else settled(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
 
 
-def row_number(docs: DataFrame) -> Column:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored, with a number for every row, and the name of its column."""
+    row = free_name(docs, "_row")
+    return settled(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
+
+
+def row_number(row: str | None) -> Column:
     """The stored number of a row, or else one that holds for this scan alone."""
-    return F.col(ROW) if ROW in docs.columns else F.monotonically_increasing_id()
+    return F.col(row) if row else F.monotonically_increasing_id()
 
 
-def _joined(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    decisions = decisions.withColumnRenamed("row", ROW)
+def _joined(docs: DataFrame, row: str, decisions: DataFrame, how: str) -> DataFrame:
+    decisions = decisions.withColumnRenamed("row", row)
     few = decisions.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(decisions) if few else decisions, ROW, how)
-
+    return docs.join(F.broadcast(decisions) if few else decisions, row, how)
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents but for those whose ``row`` is in ``dropped``; ``docs`` come from :func:`numbered`."""
-    return _joined(docs, dropped.select("row"), "left_anti").drop(ROW)
 
+def without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """The documents but for those whose number ``row`` is in ``dropped``, without the numbers."""
+    return _joined(docs, row, dropped.select("row"), "left_anti").drop(row)
 
-def repeated(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each document as many times as ``copies`` says for its ``row``: 0 drops it, no entry keeps it once.
 
-    ``docs`` come from :func:`numbered`.
-    """
-    rows = _joined(docs, copies.select("row", F.col("copies").cast("int").alias("_copies")), "left")
-    times = F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1)))
-    return rows.withColumn("_copy", F.explode(times)).select(*(F.col(f"`{c}`") for c in docs.columns if c != ROW))
+def repeated(docs: DataFrame, row: str, copies: DataFrame) -> DataFrame:
+    """Each document as many times as ``copies`` says for its number ``row``: 0 drops it, no entry keeps it once."""
+    times, copy = free_name(docs, "_times"), free_name(docs, "_copy")
+    rows = _joined(docs, row, copies.select("row", F.col("copies").cast("int").alias(times)), "left")
+    rows = rows.withColumn(copy, F.explode(F.array_repeat(F.lit(True), F.coalesce(times, F.lit(1)))))
+    return rows.select(*(F.col(f"`{c}`") for c in docs.columns if c != row))

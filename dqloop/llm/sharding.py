@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqloop.sources.storage import materialize, new_work_dir
+from dqloop.llm.rows import free_name
+from dqloop.sources.storage import materialize, new_work_dir, settled
 
 LIMIT_BYTES = 128 << 20
 BITS_A_PASS = 8
@@ -30,7 +31,7 @@ class Directory:
 def hash_bits(key: Column | str) -> Column:
     """32 bits of the key's hash, then 32 of the row's place, which part rows of one large key.
 
-    The DataFrame should read stored files, so that places stay the same.
+    Places depend on how Spark splits the files: store the bits before use.
     """
     place = F.xxhash64(F.monotonically_increasing_id())
     return F.shiftleft(F.xxhash64(key), 32).bitwiseOR(F.shiftrightunsigned(place, 32))
@@ -41,13 +42,13 @@ def _prefix(bits: str, depth: int) -> Column:
 
 
 def build_directory(rows: DataFrame, limit: int = LIMIT_BYTES) -> Directory:
-    """The buckets for rows of ``bits`` and ``bytes``; a null size counts as 0.
+    """The buckets for rows of stored ``bits`` and of ``bytes``; a null size counts as 0.
 
     Every bucket is within the limit, unless it is a single row above it.
     """
     spark = rows.sparkSession
     folder = new_work_dir(spark, "sharding")
-    rows = materialize(spark, rows.select("bits", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes")), f"{folder}/rows")
+    rows = rows.select("bits", F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
     sums = (F.sum("bytes").alias("bytes"), F.sum("n").alias("n"))
     fits = (F.col("bytes") <= limit) | (F.col("n") == 1)
     levels, depth, open_ = [], 0, None
@@ -86,9 +87,13 @@ def look_up(rows: DataFrame, directory: Directory) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "text", limit: int = LIMIT_BYTES) -> Directory:
-    """Writes each shard of documents to a folder ``shard=...`` of its own, by one task."""
-    rows = docs.withColumns({"bits": hash_bits(key), "bytes": F.octet_length(text)})
+    """Writes each shard of documents to a folder ``shard=...`` of its own, by one task.
+
+    Documents with a column ``shard`` keep it; the folders are then named ``_shard=...``.
+    """
+    rows = settled(docs.select(F.struct("*").alias("doc"), hash_bits(key).alias("bits"), F.octet_length(text).alias("bytes")), "sharded")
     directory = build_directory(rows, limit)
-    sharded = look_up(rows, directory).withColumn("shard", F.concat(F.lit("b"), "shard"))
-    sharded.drop("bits", "bytes", "shard_bytes", "shard_rows").repartition("shard").write.partitionBy("shard").parquet(folder)
+    name = free_name(docs, "shard")
+    sharded = look_up(rows, directory).select("doc.*", F.concat(F.lit("b"), "shard").alias(name))
+    sharded.repartition(name).write.partitionBy(name).parquet(folder)
     return directory

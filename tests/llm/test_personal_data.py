@@ -1,9 +1,11 @@
 import re
+import time
 
 from corpora import docs, odd_rows, prose
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from dqloop.llm.personal_data import LABELERS, find, reliabilities
+from dqloop.llm.personal_data import LABELERS, PATTERNS, find, reliabilities, spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,3 +62,12 @@ def test_a_labeler_that_agrees_with_the_others_is_trusted():
     rows = [votes(1, 1, 1, 1, n=100), votes(0, -1, -1, 0, n=900), votes(0, 1, 1, 0, n=5)]
     chances = reliabilities(rows)
     assert chances[0] > 0.95 and chances[1] < 0.05 and chances[1] < chances[2]
+
+
+def test_matches_of_a_long_text_are_placed_in_seconds(spark):
+    text = "".join(f"{'é' * (i % 5)}u{i}@example.com " for i in range(100_000))  # made-up addresses
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    start = time.monotonic()
+    found = frame.select(spans(F.col("text"), PATTERNS["email"]).alias("s")).first().s
+    assert time.monotonic() - start < 60
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+", text)]

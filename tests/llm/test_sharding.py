@@ -4,10 +4,12 @@ from corpora import docs, odd_rows, prose
 from pyspark.sql import functions as F
 
 from dqloop.llm.sharding import build_directory, hash_bits, look_up, write_shards
+from dqloop.sources.storage import settled
 
 
 def sharded(frame, limit):
     frame = frame.select("doc_id", F.octet_length("text").alias("bytes"), hash_bits("doc_id").alias("bits"))
+    frame = settled(frame, "bits")
     return look_up(frame, build_directory(frame, limit)).collect()
 
 
