@@ -19,26 +19,27 @@ from dqloop.llm.jobs import RANKS_FILE
 from dqloop.llm.mixing import mix
 from dqloop.llm.near_dedup import near_duplicate_groups
 from dqloop.llm.quality import quality
-from dqloop.llm.rows import numbered, repeated, without
+from dqloop.llm.rows import free_name, numbered, repeated, without
 from dqloop.sources.storage import materialize, new_work_dir
 from dqloop.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return docs.withColumn("_quality", quality("text")).where("_quality.kept").drop("_quality")
+    verdict = free_name(docs, "_quality")
+    return docs.withColumn(verdict, quality("text")).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    docs = numbered(docs)
-    return without(docs, duplicate_groups(docs).where("NOT kept"))
+    docs, row = numbered(docs)
+    return without(docs, row, duplicate_groups(docs, row=row).where("NOT kept"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    docs = numbered(docs)
-    return without(docs, near_duplicate_groups(docs).where("NOT kept"))
+    docs, row = numbered(docs)
+    return without(docs, row, near_duplicate_groups(docs, row=row).where("NOT kept"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +47,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A document at the end of its source's run, of which the mix takes a part, is rounded to whole copies.
     """
-    docs = numbered(docs)
-    taken = mix(docs).withColumn("copies", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1))
-    return repeated(docs, taken.where("copies != 1"))
+    docs, row = numbered(docs)
+    taken = mix(docs, row=row).withColumn("copies", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1))
+    return repeated(docs, row, taken.where("copies != 1"))
 
 
 def byte_pairs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
