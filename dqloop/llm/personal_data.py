@@ -63,7 +63,6 @@ def spans(text: Column, pattern: str) -> Column:
     """
     found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1), lambda m, b: F.struct(m.alias("match"), b.alias("gap")))
     found = F.filter(found, lambda x: x["match"].isNotNull())
-    size = F.greatest(F.lit(16), F.ceil(F.sqrt(F.size(found))).cast("int"))
 
     def length(group: Column) -> Column:
         return F.aggregate(group, F.lit(0), lambda n, x: n + F.length(x["gap"]) + F.length(x["match"]))
@@ -80,14 +79,13 @@ def spans(text: Column, pattern: str) -> Column:
         return F.aggregate(group, start, step, lambda done: done["out"])
 
     def placed(x: Column) -> Column:
-        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(x["found"]) - 1) / x["size"]).cast("int")), lambda i: F.slice(x["found"], i * x["size"] + 1, x["size"]))
+        size = F.greatest(F.lit(16), F.ceil(F.sqrt(F.size(x))).cast("int"))
+        groups = F.transform(F.sequence(F.lit(1), F.size(x), size), lambda i: F.slice(x, i, size))
         starts = F.aggregate(groups, F.array(F.lit(0)), lambda at, group: F.concat(at, F.array(F.element_at(at, -1) + length(group))))
         return F.flatten(F.zip_with(groups, F.slice(starts, 1, F.size(groups)), place))
 
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)")
     # The transform gives the matches a name, so that they are searched for once.
-    once = F.transform(F.array(F.struct(found.alias("found"), size.alias("size"))), lambda x: F.when(F.size(x["found"]) > 0, placed(x)).otherwise(none))
-    return F.get(once, F.lit(0))
+    return F.get(F.transform(F.array(found), lambda x: F.when(F.size(x) > 16, placed(x)).otherwise(place(x, F.lit(0)))), F.lit(0))
 
 
 def _base(text: Column, kind: str) -> Column:
