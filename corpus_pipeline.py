@@ -24,8 +24,18 @@ from dqloop.sources.storage import materialize, new_work_dir
 from dqloop.sources.tables import read_table
 
 
+#: Texts sent to Python at once, which bounds what Arrow buffers and Python workers hold on to from stage to stage.
+TEXTS_A_BATCH = 500
+
+
+def with_small_batches(spark: SparkSession) -> None:
+    """Sets the session's Arrow batches; Spark reads the setting when a stage is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_A_BATCH)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
+    with_small_batches(spark)
     verdict = free_name(docs, "_quality")
     return docs.withColumn(verdict, quality("text")).where(F.col(verdict)["kept"]).drop(verdict)
 
@@ -38,6 +48,7 @@ def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    with_small_batches(spark)
     docs, row = numbered(docs)
     return without(docs, row, near_duplicate_groups(docs, row=row).where("NOT kept"))
 
@@ -54,6 +65,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def byte_pairs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document: ``doc_id``, ``source``, ``n_tokens`` and ``ids``."""
+    with_small_batches(spark)
     encoded = encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return docs.select("doc_id", "source", encoded("text").alias("t")).select("doc_id", "source", "t.n_tokens", "t.ids")
 
