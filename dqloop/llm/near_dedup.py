@@ -3,36 +3,43 @@
 A sketch takes the few five-word shingles with the least hashes, each labelled
 with its occurrence in the text, and keeps them in text order; texts a few
 edits apart are likely to share a sketch, texts that only share some words or
-hold them in another order are not.  Texts that share a sketch are compared
-with a few leaders of its bucket, and a pair counts once its words have been
-aligned.  Leaders are drawn anew until a turn finds no link between two groups.
-Texts in buckets that still hold several groups then meet every text of another
-group that can be similar, by their rarest shingles.
+hold them in another order are not.  Every text of a bucket (one sketch) is
+compared with the bucket's leader, so the pairs grow with the texts and not
+with the square of a bucket; a pair counts once its shingles have been aligned.
+
+Passages that many texts hold fill buckets with texts of many groups.  Those
+texts go on to finer buckets: by several sketches at once, which tells apart
+mixtures of common passages, and by shingles that their leader lacks, which
+tells apart the texts within a template.  This ends when a turn finds no link.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqloop.llm.components import components
 from dqloop.llm.exact_dedup import normalized
 from dqloop.llm.rows import numbered
-from dqloop.llm.texts import TextSlice, mix, slices
+from dqloop.llm.texts import SLICE_BYTES, TextSlice, mix, slices
 from dqloop.sources.storage import materialize, new_work_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches of a text, and shingles in each: texts at the similarity share each sketch with probability 0.8**3.
 SKETCHES, KEPT = 16, 3
-#: Leaders drawn for a bucket in each turn after the first; more mean fewer turns with more texts to compare.
-DRAWN = 3
-#: Ids of texts to compare are broadcast up to so many, 8 bytes each, and joined by a shuffle beyond.
-BROADCAST_ROWS = 2_000_000
+#: Neighbouring sketches that make a finer bucket.
+JOINED = 3
+#: Shingles that a text's leader lacks, each a finer bucket: those with the least hashes.
+OWN = 32
+#: Pairs to compare are broadcast up to so many, 24 bytes each, and joined by a shuffle beyond.
+BROADCAST_ROWS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,134 +106,93 @@ def _sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(np.concatenate(n)), pa.ListArray.from_arrays(offsets, values.ravel())], names=["n_words", "keys"])
 
 
-def _shingle_sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in batches:
-        sets = [np.zeros(0, np.uint64)]
-        for texts in slices(column):
-            hashes, first = shingles(texts)
-            sets += [np.unique(hashes[a:b]) for a, b in zip(first, first[1:])]
-        offsets = np.cumsum([len(x) for x in sets], dtype=np.int32)
-        yield pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-
+def aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
+    """Most entries of a that can be matched with equal ones of b in the same order.
 
-def edits(a: list, b: list, most: int) -> int:
-    """Fewest insertions and deletions that turn a into b, or most + 1 if there are more.
-
-    Follows the furthest match on each diagonal; only the band of diagonals
-    that so many edits can reach is looked at.
+    Neither holds an entry twice.  Matches lie within a band: their places differ by ``band`` at most.
     """
-    n, m = len(a), len(b)
-    reach = {1: 0}
-    for d in range(most + 1):
-        for k in range(-d, d + 1, 2):
-            x = reach[k + 1] if k == -d or (k != d and reach[k - 1] < reach[k + 1]) else reach[k - 1] + 1
-            y = x - k
-            while x < n and y < m and a[x] == b[y]:
-                x, y = x + 1, y + 1
-            if x >= n and y >= m:
-                return d
-            reach[k] = x
-    return most + 1
-
-
-def similar(a: TextSlice, b: TextSlice) -> list[bool]:
-    """For two slices of as many texts, which pairs share 80 % of their shingles and of their aligned words."""
-    out, parts = [], []
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    j = j[np.abs(i - j) <= band]
+    if (j[1:] > j[:-1]).all():
+        return len(j)
+    ends: list[int] = []  # the least end of a rising chain of each length
+    for place in j.tolist():
+        at = bisect_left(ends, place)
+        ends[at : at + 1] = [place]
+    return len(ends)
+
+
+def compare(a: TextSlice, b: TextSlice) -> tuple[list[bool], list[np.ndarray]]:
+    """For two slices of as many texts: which pairs share 80 % of their shingles, in the same order,
+    and the ``OWN`` least shingles that the first text has and the second lacks."""
+    alike, own, parts = [], [], []
     for texts in (a, b):
-        start, end = texts.word_spans()
-        parts.append((*shingles(texts), texts.hashes(start, end), np.searchsorted(start, texts.bounds)))
+        hashes, first = shingles(texts)
+        parts.append((hashes, labelled(hashes, first), first))
     for i in range(len(a)):
-        (x, y), (v, w) = ((np.unique(h[f[i] : f[i + 1]]), u[g[i] : g[i + 1]].tolist()) for h, f, u, g in parts)
-        both = len(np.intersect1d(x, v, assume_unique=True))
-        near = both > 0 and both >= SIMILARITY * (len(x) + len(v) - both)
-        most = int((1 - SIMILARITY) * (len(y) + len(w)))
-        out.append(near and edits(y, w, most) <= most)
-    return out
+        (x, v), (y, w) = ((np.unique(h[f[i] : f[i + 1]]), u[f[i] : f[i + 1]]) for h, u, f in parts)
+        rest = np.setdiff1d(x, y, assume_unique=True)
+        both = len(x) - len(rest)
+        near = both > 0 and both >= SIMILARITY * (len(x) + len(y) - both)
+        every = len(v) + len(w)
+        alike.append(bool(near and 2 * aligned(v, w, int((1 - SIMILARITY) * every) + 1) >= SIMILARITY * every))
+        own.append(rest[:OWN])
+    return alike, own
 
 
-def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for a, b in batches:
-        found = []
-        for i in range(0, len(a), 200):
-            left, right = (next(slices(column.slice(i, 200), most=1 << 62)) for column in (a, b))
-            found += similar(left, right)
-        yield pa.array(found, pa.bool_())
+        sizes = np.cumsum(pc.add(pc.binary_length(a), pc.binary_length(b)).to_numpy(zero_copy_only=False).astype(np.int64))
+        alike, own, row = [], [np.zeros(0, np.uint64)], 0
+        while row < len(a):
+            before = sizes[row - 1] if row else 0
+            n = max(1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")) - row)
+            found = compare(*(next(slices(column.slice(row, n), most=1 << 62)) for column in (a, b)))
+            alike, own, row = alike + found[0], own + found[1], row + n
+        offsets = np.cumsum([len(x) for x in own], dtype=np.int32)
+        yield pa.StructArray.from_arrays([pa.array(alike, pa.bool_()), pa.ListArray.from_arrays(offsets, np.concatenate(own).view(np.int64))], names=["alike", "own"])
 
 
 def _udfs():
     _sketches.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    _shingle_sets.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    _similar.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(_sketches, "n_words long, keys array<long>"), F.arrow_udf(_shingle_sets, "array<long>"), F.arrow_udf(_similar, "boolean")
-
-
-def bucket_members(texts: DataFrame) -> DataFrame:
-    """``key``, ``node``, ``n_words`` and ``likeness`` for every bucket that a text falls in.
-
-    Buckets hold the texts with one sketch, and those with two neighbouring
-    sketches, so that texts near each other also meet where a passage that many
-    texts hold fills one sketch.  ``likeness`` comes from the text, so that
-    choices by it don't depend on the order of the files.
-    """
-    following = F.concat(F.slice("keys", 2, SKETCHES - 1), F.slice("keys", 1, 1))
-    pairs = F.zip_with("keys", following, lambda x, y: F.xxhash64(x, y))
-    return texts.where("n_words > 0").select("node", "n_words", F.xxhash64("keys").alias("likeness"), F.explode(F.concat("keys", pairs)).alias("key"))
-
-
-def grouped(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """``members`` with the ``group`` that the links found so far put each text in."""
-    return members.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node")).drop("root")
+    _compare.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(_sketches, "n_words long, keys array<long>"), F.arrow_udf(_compare, "alike boolean, own array<long>")
 
 
 def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """``key`` and ``leaders`` of each bucket that holds several groups.
+    """``key``, ``leader`` and ``leader_group`` of each bucket that holds several groups.
 
-    They are the text that leads wherever it occurs, which ties large groups
-    together quickly, and others drawn for the bucket: one in the first turn,
-    ``DRAWN`` later.
+    One order of the texts decides in all buckets, so that a large group meets
+    few leaders; every turn has an order of its own.
     """
-    draws = [F.xxhash64("likeness", "key", F.lit(turn), F.lit(i)) for i in range(DRAWN if turn else 1)]
-    least = [F.min(F.struct(order.alias("order"), F.struct("node", "n_words", "group").alias("text"))).alias(f"l{i}") for i, order in enumerate([F.col("likeness"), *draws])]
-    found = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *least).where("low != high")
-    return found.select("key", F.array_distinct(F.array(*[f"l{i}.text" for i in range(len(least))])).alias("leaders"))
+    order = F.struct(F.xxhash64("likeness", F.lit(turn)).alias("order"), "node", "group")
+    found = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("first")).where("low != high")
+    return found.select("key", F.col("first.node").alias("leader"), F.col("first.group").alias("leader_group"))
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Pairs ``a`` > ``b`` of a bucket's members and leaders in other groups, with the number of buckets they ``share``.
+    """Each ``node`` with every ``leader`` of another group that it meets, and the number of buckets they ``share``.
 
     ``leaders`` should be stored, so that a large bucket's members are split over tasks.
     """
-    others = F.filter(
-        "leaders",
-        lambda x: (x["group"] != F.col("group")) & (F.least("n_words", x["n_words"]) >= SIMILARITY * F.greatest("n_words", x["n_words"]) - SHINGLE),
-    )
-    met = members.join(leaders, "key").select("node", F.explode(others).alias("leader"))
-    return met.groupBy(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).agg(F.count("*").alias("share"))
+    met = members.join(leaders, "key").where("group != leader_group")
+    return met.groupBy("node", "leader").agg(F.count("*").alias("share"))
 
 
-def rarest_shingles(sets: DataFrame) -> DataFrame:
-    """The shingles by which a text meets all that are similar to it, from ``node``, ``group`` and its set of ``shingles``.
+def finer_buckets(texts: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of finer buckets: the texts that have met a leader whose bucket still holds several groups.
 
-    All texts order their shingles alike: first those within one group, which
-    link nothing, then the others from rare to frequent.  ``rest`` counts a
-    text's shingles from this one on; similar texts have their first common
-    shingle where at least the similarity's share of each is left.
+    ``met`` has the compared pairs, ``roots`` the groups found so far.
     """
-    each = sets.select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    linking = each.groupBy("shingle").agg(F.count("*").alias("times"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    ordered = each.join(linking.select("shingle", "times"), "shingle").groupBy("node", "group", "n").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("found"))
-    ordered = ordered.where(F.size("found") >= SIMILARITY * F.col("n")).select("node", "group", "n", F.size("found").alias("size"), F.posexplode("found").alias("at", "found"))
-    return ordered.select("node", "group", "n", "found.shingle", (F.col("size") - F.col("at")).alias("rest")).where(F.col("rest") >= SIMILARITY * F.col("n"))
-
-
-def possible_pairs(rarest: DataFrame) -> DataFrame:
-    """All pairs ``a`` > ``b`` of texts in different groups that can share enough shingles; ``rarest`` should be stored."""
-    # Of two similar texts, one has its first common shingle this early; the margin is for rounding.
-    early = rarest.where((1 + SIMILARITY) * F.col("rest") >= 2 * SIMILARITY * F.col("n") - 0.001)
-    x, y, most = early.alias("x"), rarest.alias("y"), F.least("x.rest", "y.rest")
-    able = (F.col("x.group") != F.col("y.group")) & (most >= SIMILARITY * (F.col("x.n") + F.col("y.n") - most))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & able)
-    return met.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    groups = [roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("node", "leader")]
+    now = met.join(groups[0], "node", "left").join(groups[1], "leader", "left")
+    now = now.withColumn("group", F.coalesce("node_root", "node"))
+    several = now.where(F.col("group") != F.coalesce("leader_root", "leader")).select("leader").distinct()
+    left = now.join(several, "leader", "left_semi").groupBy("node", "group").agg(F.max_by("own", F.struct("share", "leader")).alias("own"))
+    joined = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.xxhash64(*(F.get("keys", (i + k) % SKETCHES) for k in range(JOINED))))
+    return left.join(texts, "node").select("node", "group", "likeness", F.explode(F.concat(joined, "own")).alias("key"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
@@ -241,61 +207,37 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-dedup")
-    sketches, shingle_set, alike = _udfs()
+    sketches, compared = _udfs()
     if row is None:
         docs, row = numbered(docs.select(id_column, text))
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.col(row).alias("row"))
     rows = materialize(spark, docs.select("id", "row", F.sha2(F.trim(normalized("text")), 256).alias("digest"), sketches("text").alias("s")), f"{folder}/sketches")
     # Equal texts have equal sketches; one row stands for all.
     texts = rows.groupBy("digest").agg(F.min(F.struct("row", "s")).alias("x")).select("digest", F.col("x.row").alias("node"), "x.s.*")
-    texts = materialize(spark, texts, f"{folder}/texts")
-
-    def texts_of(some: DataFrame) -> DataFrame:
-        """Stored rows with their texts."""
-        return docs.select("row", "text").join(F.broadcast(some) if some.count() <= BROADCAST_ROWS else some, "row")
-
-    def verified(some: DataFrame, name: str) -> DataFrame:
-        """Those of some stored pairs whose texts are near duplicates."""
-        ends = materialize(spark, some.select(F.explode(F.array("a", "b")).alias("row")).distinct(), f"{folder}/{name}-ends")
-        words = materialize(spark, texts_of(ends), f"{folder}/{name}-texts")
-        both = some.join(words.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-        both = both.join(words.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-        return materialize(spark, both.select("a", "b", alike("text_a", "text_b").alias("alike")), f"{folder}/{name}").where("alike").select("a", "b")
-
-    members, turn = bucket_members(texts), 0
-    alone = members.withColumn("group", F.col("node"))
-    leaders = materialize(spark, bucket_leaders(alone, turn), f"{folder}/leaders-0")
-    pairs = materialize(spark, candidate_pairs(alone, leaders), f"{folder}/pairs-0")
-    # First each text's likeliest partner; then only what could still join two groups.
-    compared = materialize(spark, pairs.groupBy("a").agg(F.max_by("b", F.struct("share", -F.col("b"))).alias("b")), f"{folder}/likeliest")
-    roots = components(verified(compared, "links"))
+    texts = materialize(spark, texts.withColumn("likeness", F.xxhash64("keys")), f"{folder}/texts")
+
+    def comparison(pairs: DataFrame, path: str) -> DataFrame:
+        """Stored pairs with what comparing their texts gives."""
+        few = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda some: some
+        a = docs.select(F.col("row").alias("node"), F.col("text").alias("a")).join(few(pairs), "node")
+        b = docs.select(F.col("row").alias("leader"), F.col("text").alias("b")).join(few(pairs.select("leader").distinct()), "leader", "left_semi")
+        return materialize(spark, a.join(b, "leader").select("node", "leader", "share", compared("a", "b").alias("c")).select("node", "leader", "share", "c.*"), path)
+
+    members = texts.where("n_words > 0").select("node", F.col("node").alias("group"), "likeness", F.explode("keys").alias("key"))
+    roots, turn = spark.createDataFrame([], "node long, root long"), 0
     while True:
-        # Groups only grow, so a bucket within one group is done.
-        members = materialize(spark, members.join(leaders.select("key"), "key", "left_semi"), f"{folder}/open-{turn}")
-        turn += 1
-        now = grouped(members, roots)
-        leaders = materialize(spark, bucket_leaders(now, turn), f"{folder}/leaders-{turn}")
-        apart = candidate_pairs(now, leaders).select("a", "b").join(compared, ["a", "b"], "left_anti")
-        apart = materialize(spark, apart, f"{folder}/apart-{turn}")
-        if apart.isEmpty():
+        leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-{turn}")
+        met = comparison(materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-{turn}"), f"{folder}/met-{turn}")
+        links = met.where("alike").select("node", "leader")
+        if links.isEmpty():
             break
-        found = verified(apart, f"links-{turn}")
-        if found.isEmpty():
-            break
-        roots = components(roots.union(found))
-        compared = compared.unionByName(apart)
-
-    # What the draws have missed.
-    apart = now.join(leaders.select("key"), "key", "left_semi").select(F.col("node").alias("row"), "group").distinct()
-    sets = texts_of(materialize(spark, apart, f"{folder}/apart")).select(F.col("row").alias("node"), "group", shingle_set("text").alias("shingles"))
-    rarest = materialize(spark, rarest_shingles(materialize(spark, sets, f"{folder}/sets")), f"{folder}/rarest")
-    missed = materialize(spark, possible_pairs(rarest).join(compared, ["a", "b"], "left_anti"), f"{folder}/missed")
-    if not missed.isEmpty():
-        roots = components(roots.union(verified(missed, "missed-links")))
+        roots, turn = components(roots.union(links)), turn + 1
+        members = materialize(spark, finer_buckets(texts, met, roots), f"{folder}/members-{turn}")
 
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = materialize(spark, rows.select("id", "row", "digest").join(groups, "digest").drop("digest"), f"{folder}/members")
     least = members.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"), F.count("*").alias("group_size"))
+    least = materialize(spark, least, f"{folder}/least")  # so that a large group's rows are split over tasks
     return members.join(least, "root").select(
         F.col("id").alias(id_column), F.col("first.id").alias("group_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "row"
     )

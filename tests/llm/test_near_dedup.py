@@ -1,10 +1,14 @@
 import random
+import time
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from corpora import docs, odd_rows, prose
 
 from dqloop.llm.components import components
-from dqloop.llm.near_dedup import edits, near_duplicate_groups
+from dqloop.llm.near_dedup import aligned, compare, near_duplicate_groups
+from dqloop.llm.texts import slices
 
 
 def edited(text, seed, n=1):
@@ -72,18 +76,42 @@ def test_pairs_within_a_template_are_found(spark, scratch):
     assert sorted(map(sorted, groups.values())) == plain_groups(rows)
 
 
-def test_edits_equal_the_plain_recursion():
+def test_mixtures_of_common_passages_are_told_apart(spark, scratch):
+    rng, passages, rows = random.Random(3), [prose(40, 900 + i) for i in range(20)], []
+    for i in range(300):
+        own = rng.sample(range(20), 10)
+        rows.append((i, " ".join(passages[k] for k in own), None, None, None))
+        if i % 5 == 0:  # the same but for its last passage
+            rows.append((1000 + i, " ".join([*(passages[k] for k in own[:9]), prose(40, i)]), None, None, None))
+    group = {r.doc_id: r.group_id for r in near_duplicate_groups(docs(spark, rows, scratch)).collect()}
+    sets = {r[0]: shingled(r[1]) for r in rows}
+    pairs = [(i, 1000 + i) for i in range(0, 300, 5)]
+    assert all(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a, b in pairs)
+    assert sum(group[a] == group[b] for a, b in pairs) >= 0.9 * len(pairs)
+    assert len(set(group.values())) >= 300
+
+
+def test_aligned_equals_the_plain_recursion():
     rng = random.Random(1)
     for _ in range(200):
-        a, b = (rng.choices("abc", k=rng.randrange(9)) for _ in "ab")
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            new = [i]
-            for j, y in enumerate(b, 1):
-                new.append(row[j - 1] if x == y else 1 + min(row[j], new[-1]))
-            row = new
-        assert edits(a, b, 20) == row[-1]
-        assert edits(a, b, 2) == min(row[-1], 3)
+        a, b = (rng.sample(range(12), rng.randrange(12)) for _ in "ab")
+        for band in (2, 20):
+            row = [0] * (len(b) + 1)
+            for i, x in enumerate(a):
+                new = [0]
+                for j, y in enumerate(b):
+                    new.append(row[j] + 1 if x == y and abs(i - j) <= band else max(row[j + 1], new[-1]))
+                row = new
+            assert aligned(np.array(a, np.uint64), np.array(b, np.uint64), band) == row[-1]
+
+
+def test_long_texts_with_swapped_halves_are_judged_in_seconds():
+    words = prose(100_000, 5).split()
+    texts = [" ".join(words), " ".join(words[50_000:] + words[:50_000]), " ".join(words[:70_000] + words[70_100:])]
+    parts = [next(slices(pa.array([t]), most=1 << 62)) for t in texts]
+    start = time.monotonic()
+    assert [compare(parts[0], other)[0] for other in parts] == [[True], [False], [True]]
+    assert time.monotonic() - start < 20
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
