@@ -4,7 +4,7 @@ A sketch takes the few five-word shingles with the least hashes, each labelled
 with its occurrence in the text, and keeps them in text order; texts a few
 edits apart are likely to share a sketch, texts that only share some words or
 hold them in another order are not.  Every text of a bucket (one sketch) is
-compared with the bucket's leader, so the pairs grow with the texts and not
+compared with a leader or a few, so the pairs grow with the texts and not
 with the square of a bucket; a pair counts once its shingles have been aligned.
 
 Passages that many texts hold fill buckets with texts of many groups.  Those
@@ -38,6 +38,8 @@ SKETCHES, KEPT = 16, 3
 JOINED = 3
 #: Shingles that a text's leader lacks, each a finer bucket: those with the least hashes.
 OWN = 32
+#: Leaders of each finer bucket; more mean fewer turns with more pairs to compare.
+DRAWN = 3
 #: Pairs to compare are broadcast up to so many, 24 bytes each, and joined by a shuffle beyond.
 BROADCAST_ROWS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -162,14 +164,17 @@ def _udfs():
 
 
 def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """``key``, ``leader`` and ``leader_group`` of each bucket that holds several groups.
+    """``key``, ``leader`` and ``leader_group`` for each bucket that holds several groups: one leader
+    in the first turn, up to ``DRAWN`` later.
 
-    One order of the texts decides in all buckets, so that a large group meets
-    few leaders; every turn has an order of its own.
+    The same orders of the texts decide in all buckets, so that a large group
+    meets few leaders; every turn has orders of its own.
     """
-    order = F.struct(F.xxhash64("likeness", F.lit(turn)).alias("order"), "node", "group")
-    found = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(order).alias("first")).where("low != high")
-    return found.select("key", F.col("first.node").alias("leader"), F.col("first.group").alias("leader_group"))
+    orders = [F.struct(F.xxhash64("likeness", F.lit(turn), F.lit(i)).alias("order"), "node", "group") for i in range(DRAWN if turn else 1)]
+    least = [F.min(order).alias(f"l{i}") for i, order in enumerate(orders)]
+    found = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), *least).where("low != high")
+    leaders = F.array(*[F.struct(F.col(f"l{i}.node").alias("leader"), F.col(f"l{i}.group").alias("leader_group")) for i in range(len(least))])
+    return found.select("key", F.explode(F.array_distinct(leaders)).alias("l")).select("key", "l.*")
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
