@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dqloop.llm.components import components
+from dqloop.llm.components import merged
 from dqloop.llm.exact_dedup import normalized
 from dqloop.llm.rows import numbered
 from dqloop.llm.texts import SLICE_BYTES, TextSlice, mix, slices
@@ -178,12 +178,12 @@ def bucket_leaders(members: DataFrame, turn: int) -> DataFrame:
 
 
 def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each ``node`` with every ``leader`` of another group that it meets, and the number of buckets they ``share``.
+    """Each ``node`` with every ``leader`` of another group that it meets, their groups, and the number of buckets they ``share``.
 
     ``leaders`` should be stored, so that a large bucket's members are split over tasks.
     """
     met = members.join(leaders, "key").where("group != leader_group")
-    return met.groupBy("node", "leader").agg(F.count("*").alias("share"))
+    return met.groupBy("node", "leader").agg(F.count("*").alias("share"), F.first("group").alias("group"), F.first("leader_group").alias("leader_group"))
 
 
 def finer_buckets(texts: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
@@ -226,17 +226,18 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
         few = F.broadcast if pairs.count() <= BROADCAST_ROWS else lambda some: some
         a = docs.select(F.col("row").alias("node"), F.col("text").alias("a")).join(few(pairs), "node")
         b = docs.select(F.col("row").alias("leader"), F.col("text").alias("b")).join(few(pairs.select("leader").distinct()), "leader", "left_semi")
-        return materialize(spark, a.join(b, "leader").select("node", "leader", "share", compared("a", "b").alias("c")).select("node", "leader", "share", "c.*"), path)
+        return materialize(spark, a.join(b, "leader").select(*pairs.columns, compared("a", "b").alias("c")).select(*pairs.columns, "c.*"), path)
 
     members = texts.where("n_words > 0").select("node", F.col("node").alias("group"), "likeness", F.explode("keys").alias("key"))
     roots, turn = spark.createDataFrame([], "node long, root long"), 0
     while True:
         leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-{turn}")
         met = comparison(materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-{turn}"), f"{folder}/met-{turn}")
-        links = met.where("alike").select("node", "leader")
+        links = met.where("alike").select("group", "leader_group")
         if links.isEmpty():
             break
-        roots, turn = components(roots.union(links)), turn + 1
+        turn += 1
+        roots = materialize(spark, merged(roots, links), f"{folder}/roots-{turn}")
         members = materialize(spark, finer_buckets(texts, met, roots), f"{folder}/members-{turn}")
 
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from corpora import docs, odd_rows, prose
 
-from dqloop.llm.components import components
+from dqloop.llm.components import components, merged
 from dqloop.llm.near_dedup import aligned, compare, near_duplicate_groups
 from dqloop.llm.texts import slices
 
@@ -114,7 +114,15 @@ def test_long_texts_with_swapped_halves_are_judged_in_seconds():
     assert time.monotonic() - start < 20
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
     links = [(i, i + 1) for i in range(60)] + [(1000 + i, 500) for i in range(50)] + [(700, 701), (701, 700), (800, 800)]
-    found = dict(components(spark.createDataFrame(links, "x long, y long")).collect())
-    assert found == {i: 0 for i in range(1, 61)} | {1000 + i: 500 for i in range(50)} | {701: 700}
+    for most in (0, 1000):  # joins by a shuffle, and by a broadcast
+        monkeypatch.setattr("dqloop.llm.components.BROADCAST_LINKS", most)
+        found = dict(components(spark.createDataFrame(links, "x long, y long")).collect())
+        assert found == {i: 0 for i in range(1, 61)} | {1000 + i: 500 for i in range(50)} | {701: 700}
+
+
+def test_new_links_join_earlier_components(spark):
+    roots = spark.createDataFrame([(2, 1), (3, 1), (12, 11), (22, 21)], "node long, root long")
+    found = merged(roots, spark.createDataFrame([(11, 1), (30, 11), (41, 40)], "x long, y long")).collect()
+    assert sorted(map(tuple, found)) == [(2, 1), (3, 1), (11, 1), (12, 1), (22, 21), (30, 1), (41, 40)]
