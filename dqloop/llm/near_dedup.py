@@ -10,7 +10,7 @@ with the square of a bucket; a pair counts once its shingles have been aligned.
 Passages that many texts hold fill buckets with texts of many groups.  Those
 texts go on to finer buckets: by several sketches at once, which tells apart
 mixtures of common passages, and by shingles that their leader lacks, which
-tells apart the texts within a template.  This ends when a turn finds no link.
+tells apart the texts within a template.  This ends when no bucket holds several groups.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ JOINED = 3
 OWN = 32
 #: Leaders of each finer bucket; more mean fewer turns with more pairs to compare.
 DRAWN = 3
+#: Turns over finer buckets of all texts, each with new leaders; later buckets lie within one leader's.
+OPEN_TURNS = 2
 #: Pairs to compare are broadcast up to so many, 24 bytes each, and joined by a shuffle beyond.
 BROADCAST_ROWS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -186,18 +188,24 @@ def candidate_pairs(members: DataFrame, leaders: DataFrame) -> DataFrame:
     return met.groupBy("node", "leader").agg(F.count("*").alias("share"), F.first("group").alias("group"), F.first("leader_group").alias("leader_group"))
 
 
-def finer_buckets(texts: DataFrame, met: DataFrame, roots: DataFrame) -> DataFrame:
+def finer_buckets(texts: DataFrame, met: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     """Members of finer buckets: the texts that have met a leader whose bucket still holds several groups.
 
-    ``met`` has the compared pairs, ``roots`` the groups found so far.
+    ``met`` has the compared pairs, ``roots`` the groups found so far.  After
+    ``OPEN_TURNS``, a bucket holds only texts that met the same leader and share
+    two shingles that it lacks, so buckets shrink until none holds several groups.
     """
     groups = [roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("node", "leader")]
     now = met.join(groups[0], "node", "left").join(groups[1], "leader", "left")
     now = now.withColumn("group", F.coalesce("node_root", "node"))
     several = now.where(F.col("group") != F.coalesce("leader_root", "leader")).select("leader").distinct()
-    left = now.join(several, "leader", "left_semi").groupBy("node", "group").agg(F.max_by("own", F.struct("share", "leader")).alias("own"))
+    left = now.join(several, "leader", "left_semi").groupBy("node", "group")
+    left = left.agg(F.max_by(F.struct("own", "leader"), F.struct("share", "leader")).alias("met")).select("node", "group", "met.*").join(texts, "node")
+    if turn > OPEN_TURNS:
+        pairs = F.transform("own", lambda shingle, i: F.xxhash64("leader", shingle, F.get("own", (i + 1) % F.size("own"))))
+        return left.select("node", "group", "likeness", F.explode(pairs).alias("key"))
     joined = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.xxhash64(*(F.get("keys", (i + k) % SKETCHES) for k in range(JOINED))))
-    return left.join(texts, "node").select("node", "group", "likeness", F.explode(F.concat(joined, "own")).alias("key"))
+    return left.select("node", "group", "likeness", F.explode(F.concat(joined, "own")).alias("key"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
@@ -233,12 +241,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     while True:
         leaders = materialize(spark, bucket_leaders(members, turn), f"{folder}/leaders-{turn}")
         met = comparison(materialize(spark, candidate_pairs(members, leaders), f"{folder}/pairs-{turn}"), f"{folder}/met-{turn}")
-        links = met.where("alike").select("group", "leader_group")
-        if links.isEmpty():
+        if met.isEmpty():
             break
+        links = met.where("alike").select("group", "leader_group")
         turn += 1
-        roots = materialize(spark, merged(roots, links), f"{folder}/roots-{turn}")
-        members = materialize(spark, finer_buckets(texts, met, roots), f"{folder}/members-{turn}")
+        if not links.isEmpty():
+            roots = materialize(spark, merged(roots, links), f"{folder}/roots-{turn}")
+        members = materialize(spark, finer_buckets(texts, met, roots, turn), f"{folder}/members-{turn}")
 
     groups = texts.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     members = materialize(spark, rows.select("id", "row", "digest").join(groups, "digest").drop("digest"), f"{folder}/members")
