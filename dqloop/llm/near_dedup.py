@@ -196,9 +196,9 @@ def finer_buckets(texts: DataFrame, met: DataFrame, roots: DataFrame, turn: int)
     two shingles that it lacks, so buckets shrink until none holds several groups.
     """
     groups = [roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("node", "leader")]
-    now = met.join(groups[0], "node", "left").join(groups[1], "leader", "left")
-    now = now.withColumn("group", F.coalesce("node_root", "node"))
-    several = now.where(F.col("group") != F.coalesce("leader_root", "leader")).select("leader").distinct()
+    now = met.join(groups[0], "node", "left").withColumn("group", F.coalesce("node_root", "node"))
+    unlike = now.where("NOT alike").join(groups[1], "leader", "left")
+    several = unlike.where(F.col("group") != F.coalesce("leader_root", "leader")).select("leader").distinct()
     left = now.join(several, "leader", "left_semi").groupBy("node", "group")
     left = left.agg(F.max_by(F.struct("own", "leader"), F.struct("share", "leader")).alias("met")).select("node", "group", "met.*").join(texts, "node")
     if turn > OPEN_TURNS:
