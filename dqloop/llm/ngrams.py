@@ -4,6 +4,8 @@ Level 1 holds the words, level n the successors of the (n-1)-grams.  A level
 lies in parts, each for a range of contexts: for every context a pointer to its
 first successor (Elias-Fano), the successors' word numbers, which a search
 finds within the context's own range, and log probabilities in one byte each.
+Each n-gram gives up a discount; what its context gathers that way is dealt to
+all words as the shorter context would, so probabilities sum to 1.
 Spark counts n-grams level by level and builds each part in a task of its own.
 """
 
@@ -35,8 +37,8 @@ ADDED = 0.1
 PART_TOKENS = 4_000_000
 SLICE_BYTES = 2_000_000
 END = np.uint64(0x5BD1E995C6A4A793)
-#: Log10 probabilities from 0 down to -8 in 256 steps.
-STEP = 8 / 255
+#: Log10 probabilities are stored in 256 steps, from 0 to the least that the corpus can hold.
+STEPS = 255
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
@@ -72,8 +74,8 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def quantised(probability: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-np.log10(np.maximum(probability, 1e-8)) / STEP), 0, 255).astype(np.uint8)
+def quantised(probability: np.ndarray, step: float) -> np.ndarray:
+    return np.clip(np.rint(-np.log10(probability) / step), 0, STEPS).astype(np.uint8)
 
 
 @dataclass
@@ -108,6 +110,11 @@ class Trie:
     n_tokens: int
     n_words: int
 
+    @property
+    def step(self) -> float:
+        """Between stored log10 probabilities; the least is that of an n-gram seen once in a context that is the whole corpus."""
+        return np.log10(max(self.n_tokens, 1) / (1 - DISCOUNT)) / STEPS
+
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number (-1: unknown) and count."""
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
@@ -120,10 +127,11 @@ class Trie:
             count[places[known]] = level.array(part, "counts")[at[known]]
         return number, count
 
-    def successors(self, n: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For pairs of a context and a word: the node in level n (-1: none) and its log10
-        probability, or the log10 share that the context leaves to shorter ones."""
-        node, score = np.full(len(words), -1), np.zeros(len(words))
+    def successors(self, n: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of a context and a word: the node in level n (-1: none), its own probability
+        (0 without a node), and the share that the context leaves to shorter ones."""
+        node, own_share, left = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
+        shares = 10.0 ** (-self.step * np.arange(STEPS + 1))
         level = self.levels[n - 1]
         for part, places in level.by_part(contexts):
             pointers = {name: level.array(part, name) for name in ("high", "ones", "low")}
@@ -140,9 +148,9 @@ class Trie:
                 open_ = open_[low[open_] < high[open_]]
             found = (low < end) & (ids[np.minimum(low, len(ids) - 1)] == word)
             node[places[found]] = level.first_nodes[part] + low[found]
-            score[places[found]] = -STEP * level.array(part, "probabilities")[low[found]]
-            score[places[~found]] = -STEP * level.array(part, "left")[own[~found]]
-        return node, score
+            own_share[places[found]] = shares[level.array(part, "probabilities")[low[found]]]
+            left[places] = shares[level.array(part, "left")[own]]
+        return node, own_share, left
 
 
 def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,7 +163,7 @@ def tokens(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def follow(trie: Trie, number: np.ndarray, first: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For n from 2 to the order: the places of tokens whose n-1 predecessors are a node, that
-    node, whether the trie holds the n-gram, and its score as in ``successors``; for a level
+    node, and the n-gram's own probability and the share left as in ``successors``; for a level
     that the trie doesn't have yet, only the places and nodes."""
     node, starts = number, np.zeros(len(number), bool)
     starts[first[:-1][first[:-1] < len(number)]] = True
@@ -164,11 +172,11 @@ def follow(trie: Trie, number: np.ndarray, first: np.ndarray, order: int) -> Ite
         context[starts] = -1
         places = np.flatnonzero(context >= 0)
         if n > len(trie.levels):
-            yield places, context[places], np.zeros(0, bool), np.zeros(0)
+            yield places, context[places], np.zeros(0), np.zeros(0)
             return
         node = np.full(len(number), -1)
-        node[places], score = trie.successors(n, context[places], number[places])
-        yield places, context[places], node[places] >= 0, score
+        node[places], own, left = trie.successors(n, context[places], number[places])
+        yield places, context[places], own, left
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +191,7 @@ def _add_level(docs: DataFrame, trie: Trie, parts: int, folder: str) -> Level:
     n = len(trie.levels) + 1
     contexts = (1 << 63) if n == 1 else int(trie.levels[-1].first_nodes[-1])
     span = -(-contexts // parts)
+    step = trie.step
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -221,9 +230,9 @@ def _add_level(docs: DataFrame, trie: Trie, parts: int, folder: str) -> Level:
             context, ids, counts = context[kept], (keys % np.uint64(trie.n_words)).astype(np.uint32 if trie.n_words < 1 << 32 else np.int64)[kept], counts[kept]
             size = len(ids)
             chance = (counts - DISCOUNT) / size_of[context]
-            left = 1 - np.bincount(context, weights=chance, minlength=len(size_of))
+            left = 1 - np.bincount(context, weights=chance, minlength=len(size_of))  # 1 for a context that nothing follows
             pointers = encode(np.concatenate([[0], np.cumsum(np.bincount(context, minlength=len(size_of)))]))
-            arrays = pointers | {"ids": ids, "probabilities": quantised(chance), "left": quantised(left)}
+            arrays = pointers | {"ids": ids, "probabilities": quantised(chance, step), "left": quantised(left, step)}
         path = f"{folder}/level-{n}/{part}-{uuid.uuid4().hex[:8]}"  # a task that runs again writes anew
         if size:
             save(path, arrays)
@@ -252,6 +261,16 @@ def train(docs: DataFrame, order: int = ORDER) -> Trie:
     return trie
 
 
+def probabilities(trie: Trie, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token: whether it is known, its probability from word counts alone, and that after the tokens before it."""
+    number, count = trie.words(hashes) if trie.levels else (np.full(len(hashes), -1), np.zeros(len(hashes)))
+    base = (count + ADDED) / (trie.n_tokens + ADDED * (trie.n_words + 1))
+    best = base.copy()
+    for places, _, own, left in follow(trie, number, first, len(trie.levels)):
+        best[places] = own + left * best[places]
+    return count > 0, base, best
+
+
 def scorer(trie: Trie):
     """A function from a text column to a struct: ``n_tokens`` (words and the end),
     ``n_known``, ``base_score`` (from word counts alone) and ``score``, both log10
@@ -261,12 +280,8 @@ def scorer(trie: Trie):
         for column in batches:
             out = [np.zeros((4, 0))]
             for hashes, first in tokens(column):
-                number, count = trie.words(hashes) if trie.levels else (np.full(len(hashes), -1), np.zeros(len(hashes)))
-                base = np.log10((count + ADDED) / (trie.n_tokens + ADDED * (trie.n_words + 1)))
-                best = base.copy()
-                for places, _, found, own in follow(trie, number, first, len(trie.levels)):
-                    best[places] = np.where(found, own, best[places] + own)
-                out.append(np.add.reduceat([np.ones(len(hashes)), count > 0, base, best], first[:-1], axis=1))
+                known, base, best = probabilities(trie, hashes, first)
+                out.append(np.add.reduceat([np.ones(len(hashes)), known, np.log10(base), np.log10(best)], first[:-1], axis=1))
             n, known, base, best = np.concatenate(out, axis=1)
             yield pa.StructArray.from_arrays(
                 [pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(best)], names=["n_tokens", "n_known", "base_score", "score"]

@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import docs, odd_rows, prose
 
 from dqloop.llm.elias_fano import access, encode
-from dqloop.llm.ngrams import ADDED, DISCOUNT, MIN_COUNT, STEP, pack, scorer, train, unpack
+from dqloop.llm.ngrams import ADDED, DISCOUNT, MIN_COUNT, pack, probabilities, scorer, tokens, train, unpack
 
 
 def split(text):
@@ -36,10 +37,8 @@ class Plain:
         after = {g: c for g, c in self.grams.items() if len(g) == len(gram) and g[:-1] == context} if self.kept(context) else {}
         if not after:
             return self.word(gram[1:])
-        every = sum(after.values())
-        if after.get(gram, 0) >= MIN_COUNT:
-            return math.log10((after[gram] - DISCOUNT) / every)
-        return math.log10(1 - sum(c - DISCOUNT for c in after.values() if c >= MIN_COUNT) / every) + self.word(gram[1:])
+        every, kept = sum(after.values()), {g: c - DISCOUNT for g, c in after.items() if c >= MIN_COUNT}
+        return math.log10((kept.get(gram, 0) + (every - sum(kept.values())) * 10 ** self.word(gram[1:])) / every)
 
     def score(self, text):
         words = split(text)
@@ -56,11 +55,22 @@ def test_scores_equal_a_plain_model(spark, scratch):
         words = split(r.text)
         assert (r.s.n_tokens, r.s.n_known) == (len(words), sum((w,) in plain.grams for w in words))
         assert r.s.base_score == pytest.approx(sum(plain.word((w,)) for w in words))
-        assert abs(r.s.score - plain.score(r.text)) <= 1.5 * STEP * len(words)  # up to three rounded numbers a word
+        assert abs(r.s.score - plain.score(r.text)) <= 1.5 * model.step * len(words)  # up to three rounded numbers a word
     empty = train(frame.limit(0))
     assert empty.levels == [] and len(frame.select(scorer(empty)("text")).collect()) == len(rows)
 
 
+def test_probabilities_after_a_context_sum_to_one(spark, scratch):
+    frame = docs(spark, [(i, "the " + prose(60, i) + " the end", *[None] * 3) for i in range(40)], scratch)
+    model, texts = train(frame), [r.text for r in frame.collect()]
+    words = sorted({w for t in texts for w in split(t) if w})
+    for context in ("the", texts[0].split()[1], " ".join(texts[0].split()[:2]), "end", "neverseen"):
+        n, every = len(context.split()), 0
+        for hashes, first in tokens(pa.array([f"{context} {w}" for w in [*words, "unknown"]] + [context])):  # the last: its end
+            every += probabilities(model, hashes, first)[2][first[:-1] + n].sum()
+        assert every == pytest.approx(1, abs=0.02)  # stored numbers are rounded
+
+
 def test_ngrams_seen_once_are_stored(spark, scratch):
     frame = docs(spark, [(i, prose(30, i), *[None] * 3) for i in range(10)], scratch)
     plain = Plain([r.text for r in frame.collect()])
