@@ -97,9 +97,9 @@ class Level:
 
     def by_part(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each part that keys belong to, and their places."""
-        parts = np.searchsorted(self.first_keys, keys, "right") - 1
-        order = np.argsort(parts, kind="stable")
-        ends = np.searchsorted(parts[order], np.arange(len(self.folders) + 1))
+        parts = np.searchsorted(self.first_keys, keys, "right")  # counted from 1; 0 lies before all parts
+        order = np.argsort(parts.astype(np.min_scalar_type(len(self.folders))), kind="stable")  # small numbers sort faster
+        ends = np.cumsum(np.bincount(parts, minlength=len(self.folders) + 1))
         for part in np.flatnonzero(np.diff(ends)):
             yield int(part), order[ends[part] : ends[part + 1]]
 
