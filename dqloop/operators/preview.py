@@ -48,7 +48,7 @@ def quarantine_flags(df: DataFrame, rules: list[Rule], tables: dict[str, DataFra
             flags.append(is_true(F.col(name)))
         elif r.fix_kind == "QUARANTINE_MISMATCH":
             facts.add_amounts(r, tables[r.ref_table], name)
-            flags.append(is_true(checks.any_mismatch_predicate(as_number(F.col(f"`{r.source_column}`")), f"{name}.")))
+            flags.append(is_true(checks.any_mismatch_predicate(as_number(F.col(f"`{r.source_column}`")), name)))
         else:
             flags.append(is_true(rule_failure(r, as_of)))
     return flags

@@ -231,7 +231,7 @@ def repair_table(
                 bad = bad | is_true(F.col(f"__f{i}"))
             elif r.fix_kind == "QUARANTINE_MISMATCH":
                 facts.add_amounts(r, parents[r.ref_table], f"__f{i}")
-                bad = bad | is_true(checks.any_mismatch_predicate(as_number(F.col(f"`{r.source_column}`")), f"__f{i}."))
+                bad = bad | is_true(checks.any_mismatch_predicate(as_number(F.col(f"`{r.source_column}`")), f"__f{i}"))
         rows = reroute(facts.join_to(rows), bad, "quarantined")
         return rows.select(*[F.col(f"`{c}`") for c in rows.columns if not c.startswith("__f")])
 

@@ -58,6 +58,34 @@ def test_orphans_use_distinct_values_and_skip_nulls(spark):
     assert dv == [("CX", 2), ("c1", 1)]
 
 
+def test_values_missing_from_two_parents_need_no_join(spark):
+    child = spark.createDataFrame([("A",), ("A",), ("B",), ("C",), (None,)], "k string")
+    first = spark.createDataFrame([("A",), ("B",), (None,)], "k string")
+    second = spark.createDataFrame([("B",), ("B",), ("D",)], "k string")
+    found = checks.missing_values(child, "k", {"one": (first, "k"), "two": (second, "k")})
+    assert rows(found, "__v", "rows", "one", "two") == ordered([("A", 2, None, True), ("C", 1, True, True)])
+    for df in (found, checks.dangling_values(child, "k", first, "k")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rules_on_one_key_share_an_aggregate(spark):
+    parents = spark.createDataFrame([("O1", "10"), ("O1", "20"), ("O2", "5"), ("O3", None), (None, "1"), (None, "2")], "id string, amount string")
+    # O1 has payments below, at and above its least amount; O2 only others; O3 has no amount; O9 no parent
+    pays = [("O1", "7"), ("O1", "-10"), ("O1", "10"), ("O1", "12"), ("O1", "x"), ("O2", "6"), ("O2", "7"), ("O3", "1"), ("O9", "5"), (None, "5")]
+    tables = {"o": parents, "p": spark.createDataFrame(pays, "id string, paid string")}
+    rules = [
+        rule("R1", "UNIQUE", "id", table="o", ignore_null_keys=False),
+        rule("R2", "UNIQUE", "id", table="o", ignore_null_keys=True),
+        rule("R3", "REFERENCES", "id", table="p", ref_table="o", ref_column="id"),
+        rule("R4", "RECONCILES", "paid", table="p", ref_table="o", ref_column="amount"),
+    ]
+    found = checks.key_failure_counts(tables, "o", "id", rules)
+    assert rows(found, "source_table", "rule_id", "affected_rows") == [("o", "R1", 4), ("o", "R2", 2), ("p", "R3", 1), ("p", "R4", 4)]
+    plan = checks.key_failure_counts(tables, "o", "id", rules[:3])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_reconcile_minimum_versus_any_row(spark):
     # two order rows of 10 and 20; a payment of 10 passes the minimum check but
     # differs from one of the rows
