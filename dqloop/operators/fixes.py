@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqloop.functions.values import as_number, is_true
+from dqloop.functions.values import as_number, is_negative, is_true
+from dqloop.operators.frames import same_hash
 from dqloop.operators.rules import Rule, rule_failure
 from dqloop.sources.storage import settled
 
@@ -46,11 +47,9 @@ def fixed_value(rule: Rule, as_of: dt.date) -> Column:
     if kind == "REPLACE":
         return F.when(c.isNull() | ~is_true(c.isin(*(rule.allowed_values or ()))), F.lit(rule.fix_value)).otherwise(c)
     if kind == "ABSOLUTE":
-        n = as_number(c)
-        return F.when(is_true(n < 0), F.abs(n).cast("string")).otherwise(c)
+        return F.when(is_negative(c), F.abs(as_number(c)).cast("string")).otherwise(c)
     if kind == "ZERO":
-        n = as_number(c)
-        return F.when(is_true(n < 0), F.lit(rule.fix_value if rule.fix_value is not None else "0")).otherwise(c)
+        return F.when(is_negative(c), F.lit(rule.fix_value if rule.fix_value is not None else "0")).otherwise(c)
     raise ValueError(f"{rule.rule_id}: {kind} is not a value fix")
 
 
@@ -103,12 +102,14 @@ def tag_repeats(rows: DataFrame, key: str, order_col: str, among: Column, flag:
     take part.  All NULL keys form one group.
     """
     part = rows.where(among)
-    repeated = part.groupBy(_c(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__key")
+    # Stored, so that Spark knows how few they are before it shuffles whole rows to meet them.
+    repeated = settled(part.groupBy(_c(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__key"), "repeated")
     tied = [order_col] + [c for c in rows.columns if c not in (order_col, "__id")]
     sort_key = F.struct(*[x for i, c in enumerate(tied) for x in (_c(c).isNull().alias(f"n{i}"), _c(c).alias(f"v{i}"))], "__id")
-    first = part.join(repeated, _c(key).eqNullSafe(F.col("__key")), "left_semi").groupBy(_c(key).alias("__key")).agg(F.min(sort_key).alias("__s"))
+    same = same_hash(_c(key), F.col("__key")) & _c(key).eqNullSafe(F.col("__key"))
+    first = part.join(repeated, same, "left_semi").groupBy(_c(key).alias("__key")).agg(F.min(sort_key).alias("__s"))
     first = settled(first.select("__key", F.col("__s.__id").alias("__first")), "survivors")
-    tagged = rows.join(first, _c(key).eqNullSafe(F.col("__key")), "left")
+    tagged = rows.join(first, same, "left")
     return tagged.withColumn(flag, is_true(among & (F.col("__first") != F.col("__id")))).drop("__key", "__first")
 
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from dqloop.operators import fixes
+from dqloop.operators import checks, fixes
 from tests.helpers import AS_OF, ordered, rule, rows
 
 
@@ -77,3 +77,22 @@ def test_all_but_one_of_a_large_group_of_identical_copies_are_dropped(spark):
     assert dropped.count() == 1001
     assert rows(dropped.where(F.col("v") != "same")) == ordered([("K", "b", "x"), ("K", None, "y")])
     assert dropped.where(F.col("v") == "same").count() == 999
+
+
+def test_large_joins_sort_by_a_number_before_the_text_of_keys(spark):
+    limits = {c: spark.conf.get(c, None) for c in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for c in limits:
+            spark.conf.set(c, "-1")
+        df = spark.createDataFrame([("K1", "B"), ("K1", "A"), (None, "C"), (None, "D"), ("K2", "E")], "k string, o string")
+        tagged = fixes.tag_repeats(fixes.numbered(df), "k", "o", F.lit(True), "repeat")
+        facts = checks.KeyFacts()
+        facts.add_orphans(df, "k", spark.createDataFrame([(2,), (3,)], "n int").select(F.concat(F.lit("K"), "n").alias("k")), "k", "orphan")
+        flagged = facts.join_to(df)
+        for found in (tagged, flagged):
+            assert "Sort [xxhash64(" in found._jdf.queryExecution().executedPlan().toString()
+        assert rows(tagged, "k", "o", "repeat") == ordered([("K1", "B", True), ("K1", "A", False), (None, "C", False), (None, "D", True), ("K2", "E", False)])
+        assert rows(flagged, "k", "o", "orphan") == ordered([("K1", "B", True), ("K1", "A", True), (None, "C", None), (None, "D", None), ("K2", "E", None)])
+    finally:
+        for c, value in limits.items():
+            spark.conf.unset(c) if value is None else spark.conf.set(c, value)

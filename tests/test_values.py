@@ -1,8 +1,9 @@
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from dqloop.functions.values import as_date, as_number, full_match, normalize, normalize_frame
+from dqloop.functions.values import as_date, as_number, full_match, is_after, is_negative, is_true, normalize, normalize_frame
 
 
 def test_normalize_trims_spaces_only_and_nulls_tokens(spark):
@@ -36,3 +37,14 @@ def test_full_match_rejects_trailing_newline(spark):
     df = spark.createDataFrame([("1234567890",), ("1234567890\n",), ("123456789",), (None,)], "v string")
     got = [r[0] for r in df.select(full_match(F.col("v"), "[0-9]{10}")).collect()]
     assert got == [True, False, False, None]
+
+
+def test_negative_numbers_and_later_dates_agree_with_parsed_values(spark):
+    vals = ["-0.4", "-0.5", "-5", "--5", "- 5", "-5\n", "-1e3", "-", "5", "+5", "2026-08-01", "2026-08-02", "2027-02-30", "2026-8-02", "9999-12-31", "n/a", "", None]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    day = dt.date(2026, 8, 1)
+    found = df.select("v", is_negative("v").alias("negative"), is_after("v", day).alias("after")).collect()
+    assert [r.v for r in found if r.negative] == ["-0.5", "-5"]
+    assert [r.v for r in found if r.after] == ["2026-08-02", "9999-12-31"]
+    parsed = df.select(is_true(as_number("v") < 0), is_true(as_date("v") > F.lit(day))).collect()
+    assert [(r.negative, r.after) for r in found] == [tuple(r) for r in parsed]
