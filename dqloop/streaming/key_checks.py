@@ -28,6 +28,20 @@ PARENTS = f"rule_id string, key string, least decimal(38,0), {_WHERE}"
 FILES = "file_name string, target_table string, landed_at timestamp_ntz, lines bigint, h1 decimal(38,0), h2 decimal(38,0), records bigint"
 
 
+def key_facts(loaded: DataFrame, landed: DataFrame) -> DataFrame:
+    """All that is known of each rule's keys, as ``__rule``, ``__key`` and their figures.
+
+    Both sides hold a key twice at most.  Grouping before the shuffle would
+    merge next to nothing and fill a task's memory with keys, so rows are first
+    dealt by key over all shuffle partitions.
+    """
+    known = loaded.unionByName(landed, allowMissingColumns=True).withColumnsRenamed({"rule_id": "__rule", "key": "__key"})
+    partitions = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return known.repartition(partitions, "__rule", "__key").groupBy("__rule", "__key").agg(
+        F.sum("rows").alias("rows"), F.min("least").alias("least"), F.max("loaded").alias("loaded"), F.min("since").alias("since")
+    )
+
+
 class KeyChecks:
     """Keyed checks over a stream of landed lines, stored in a folder."""
 
@@ -91,11 +105,8 @@ class KeyChecks:
         landed = own.groupBy("rule_id", "key").agg(F.count("*").alias("rows")).unionByName(
             refs.groupBy("rule_id", "key").agg(F.min("least").alias("least"), F.min("landed_at").alias("since")), allowMissingColumns=True
         )
-        facts = loaded.unionByName(landed, allowMissingColumns=True).groupBy(F.col("rule_id").alias("__rule"), F.col("key").alias("__key")).agg(
-            F.sum("rows").alias("rows"), F.min("least").alias("least"), F.max("loaded").alias("loaded"), F.min("since").alias("since")
-        )
         same = (F.col("rule_id") == F.col("__rule")) & F.col("key").eqNullSafe(F.col("__key"))
-        rows = own.join(settled(facts, "key-facts"), same)
+        rows = own.join(settled(key_facts(loaded, landed), "key-facts"), same)
         kind = {k: F.col("rule_id").isin([r.rule_id for r in self.rules if r.check_kind == k]) for k in ("UNIQUE", "REFERENCES")}
         fails = (
             F.when(kind["UNIQUE"], F.col("rows") > 1)

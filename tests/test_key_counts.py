@@ -3,15 +3,16 @@
 import datetime as dt
 import os
 from collections import Counter
+from decimal import Decimal
 
 import plain
-from helpers import rows, rule
+from helpers import ordered, rows, rule
 
 from dqloop.plans import incremental_scan, streams
 from dqloop.plans.incremental_scan import IncrementalScan
 from dqloop.sources import landing
 from dqloop.sources.tables import RAW_COLUMNS, read_raw_tables
-from dqloop.streaming.key_checks import KeyChecks
+from dqloop.streaming.key_checks import KeyChecks, key_facts
 
 
 def by_month(folder):
@@ -101,3 +102,21 @@ def test_batches_and_restarts_do_not_matter(spark, scratch):
         found.append(rows(checks.results()))
         assert Counter((r.rule_id, r.file_name, r.line_number) for r in checks.failing().collect()) == Counter([("U", "a", 2), ("U", "c", 2), ("R", "a", 3)])
     assert found == [[("R", "REFERENCES_CUSTOMER_ID", 4, 1, 1), ("U", "UNIQUE_ORDER_ID", 4, 2, 0)]] * 3
+
+
+def test_known_keys_are_grouped_after_their_shuffle_only(spark):
+    loaded = spark.createDataFrame(
+        [("R1", "A", 2, None, None), ("R1", None, 1, None, None), ("R2", "A", 3, None, None), ("R2", "A", None, Decimal(7), True)],
+        "rule_id string, key string, rows bigint, least decimal(38,0), loaded boolean",
+    )
+    landed = spark.createDataFrame(
+        [("R1", None, 4, None, None), ("R2", "A", None, Decimal(5), dt.datetime(2026, 3, 1)), ("R2", "B", 1, None, None)],
+        "rule_id string, key string, rows bigint, least decimal(38,0), since timestamp_ntz",
+    )
+    facts = key_facts(loaded, landed)
+    assert rows(facts, "__rule", "__key", "rows", "least", "loaded", "since") == ordered(
+        [("R1", "A", 2, None, None, None), ("R1", None, 5, None, None, None), ("R2", "A", 3, 5, True, dt.datetime(2026, 3, 1)), ("R2", "B", 1, None, None, None)]
+    )
+    plan = key_facts(loaded, landed)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan[plan.index("Exchange hashpartitioning"):]
+    assert "Aggregate" not in before_shuffle and before_shuffle.count("Exchange hashpartitioning") == 1
