@@ -10,19 +10,21 @@ ones: a second row makes the first a duplicate, and a parent ends an orphan.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dqloop.functions.values import as_number
 from dqloop.operators.checks import key_column
-from dqloop.operators.frames import union_all
+from dqloop.operators.frames import same_hash, union_all
 from dqloop.operators.rules import Rule
+from dqloop.sources.storage import settled
 
 KEYED_KINDS = ("UNIQUE", "REFERENCES", "RECONCILES")
 #: Period of what was there before the first one.
 BEFORE = dt.date(1000, 1, 1)
-KEY_COUNTS = "rule_id string, key string, amount decimal(38,0), period date, rows bigint, parents bigint, least decimal(38,0)"
+KEY_COUNTS = "source string, key string, amount decimal(38,0), period date, rows bigint, least decimal(38,0)"
 
 
 def _c(name: str) -> Column:
@@ -58,16 +60,52 @@ def parents(tables: dict[str, DataFrame], rules: list[Rule], *more: str) -> Data
     return union_all(parts)
 
 
+class Source(NamedTuple):
+    """A key column with the amounts that its figures tell apart, or of which they hold the least."""
+
+    table: str
+    key: str
+    amount: str | None = None
+    least: str | None = None
+
+    @property
+    def name(self) -> str:
+        return " ".join(x or "-" for x in self)
+
+
+def _sources(tables: dict[str, DataFrame], rules: list[Rule]) -> tuple[dict[str, Source], dict[str, Source]]:
+    """Per rule the source of its rows' figures, and that of the rows it refers to.
+
+    Rules that only count rows share the figures that another rule needs of the same column.
+    """
+    own, refs = {}, {}
+    for r in (r for r in keyed(rules) if r.check_kind == "RECONCILES"):
+        key = key_column(tables[r.ref_table])
+        own[r.rule_id], refs[r.rule_id] = Source(r.source_table, key, amount=r.source_column), Source(r.ref_table, key, least=r.ref_column)
+    shared = {(s.table, s.key): s for s in [*own.values(), *refs.values()]}
+    for r in (r for r in keyed(rules) if r.check_kind != "RECONCILES"):
+        own[r.rule_id] = shared.get((r.source_table, r.source_column), Source(r.source_table, r.source_column))
+        if r.check_kind == "REFERENCES":
+            refs[r.rule_id] = shared.get((r.ref_table, r.ref_column), Source(r.ref_table, r.ref_column))
+    return own, refs
+
+
+def _counts_nulls(rule: Rule) -> bool:
+    return rule.check_kind == "UNIQUE" and not rule.ignore_null_keys
+
+
 def key_counts(tables: dict[str, DataFrame], rules: list[Rule], period: str) -> DataFrame:
-    """The figures of the tables' rows per rule, key and ``period`` (a column of each table)."""
-    none = F.lit(0).cast("bigint")
-    own = children(tables, rules, period).groupBy("rule_id", "key", "amount", F.col(period).alias("period")).agg(
-        F.count("*").alias("rows"), none.alias("parents"), F.lit(None).cast("decimal(38,0)").alias("least")
-    )
-    refs = parents(tables, rules, period).groupBy("rule_id", "key", F.lit(None).cast("decimal(38,0)").alias("amount"), F.col(period).alias("period")).agg(
-        none.alias("rows"), F.count("*").alias("parents"), F.min("least").alias("least")
-    )
-    return own.unionByName(refs)
+    """The figures of the tables' rows per key and ``period`` (a column of each table), once for all rules on a column."""
+    own, refs = _sources(tables, rules)
+    with_nulls = {own[r.rule_id] for r in keyed(rules) if _counts_nulls(r)}
+    parts = []
+    for s in dict.fromkeys([*own.values(), *refs.values()]):
+        df = tables[s.table] if s in with_nulls else tables[s.table].where(_c(s.key).isNotNull())
+        amount, least = [as_number(_c(c)) if c else F.lit(None).cast("decimal(38,0)") for c in (s.amount, s.least)]
+        rows = df.select(_c(s.key).alias("key"), F.abs(amount).alias("amount"), F.col(period).alias("period"), least.alias("least"))
+        figures = rows.groupBy("key", "amount", "period").agg(F.count("*").alias("rows"), F.min("least").alias("least"))
+        parts.append(figures.select(F.lit(s.name).alias("source"), "*"))
+    return union_all(parts)
 
 
 def _failing(rules: list[Rule], until: Column) -> Column:
@@ -84,17 +122,30 @@ def _failing(rules: list[Rule], until: Column) -> Column:
     return F.when(fails, rows).otherwise(0)
 
 
-def failure_changes(stored: DataFrame, new: DataFrame, rules: list[Rule]) -> DataFrame:
+def failure_changes(stored: DataFrame, new: DataFrame, tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """By how much the failing rows of each rule change in each period of ``new``: ``rule_id``, ``period``, ``change``.
 
-    Of the ``stored`` figures only those of keys in ``new`` matter.  A key has
-    one figure per period and stored slice, so its lists stay short.
+    Of the ``stored`` figures only those of keys in ``new`` matter.
     """
-    touched = new.select(F.col("rule_id").alias("__rule"), F.col("key").alias("__key")).distinct()
-    same = (F.col("rule_id") == F.col("__rule")) & F.col("key").eqNullSafe(F.col("__key"))
-    known = stored.join(touched, same, "left_semi").withColumn("period", F.lit(BEFORE)).unionByName(new)
-    own = known.where("rows > 0").groupBy("rule_id", "key", "amount").agg(F.collect_list(F.struct("period", "rows")).alias("own"))
-    refs = known.where("parents > 0").groupBy(F.col("rule_id").alias("__rule"), F.col("key").alias("__key")).agg(F.collect_list(F.struct("period", "least")).alias("refs"))
+    touched = new.select(F.col("key").alias("__key")).distinct()
+    same = same_hash(F.col("key"), F.col("__key")) & F.col("key").eqNullSafe(F.col("__key"))
+    known = settled(stored.join(touched, same, "left_semi").withColumn("period", F.lit(BEFORE)).unionByName(new), "known-keys")
+
+    def per_rule(sources: dict[str, Source], amounts: bool) -> DataFrame:
+        """The figures that each rule takes from its source, one per key, amount and period."""
+        uses = [(sources[r.rule_id].name, r.rule_id, amounts and r.check_kind == "RECONCILES", amounts and _counts_nulls(r)) for r in keyed(rules) if r.rule_id in sources]
+        uses = stored.sparkSession.createDataFrame(uses, "source string, rule_id string, by_amount boolean, nulls boolean")
+        taken = known.join(F.broadcast(uses), "source").where("(nulls OR key IS NOT NULL) AND (NOT by_amount OR amount IS NOT NULL)")
+        taken = taken.withColumn("amount", F.when(F.col("by_amount"), F.col("amount")))
+        # Both this aggregate and the lists below find a key's figures together.
+        return taken.repartition("rule_id", "key", *["amount"] * amounts).groupBy("rule_id", "key", "amount", "period").agg(F.sum("rows").alias("rows"), F.min("least").alias("least"))
+
+    own, refs = _sources(tables, rules)
+    by_hash = F.xxhash64("key").alias("__hash")  # lists are grouped by sorting, which is slow on text that begins alike
+    own = per_rule(own, True).groupBy(by_hash, "rule_id", "key", "amount").agg(F.collect_list(F.struct("period", "rows")).alias("own"))
+    refs = per_rule(refs, False).groupBy(by_hash, F.col("rule_id").alias("__rule"), F.col("key").alias("__key")).agg(F.collect_list(F.struct("period", "least")).alias("refs"))
+    own, refs = own.drop("__hash"), refs.drop("__hash")
+    same = same & (F.col("rule_id") == F.col("__rule"))
     keys = own.join(refs, same, "left").withColumn("refs", F.coalesce("refs", F.array().cast("array<struct<period: date, least: decimal(38,0)>>")))
     periods = F.array_sort(F.array_distinct(F.concat(F.transform("own", lambda x: x["period"]), F.transform("refs", lambda x: x["period"]))))
     states = keys.withColumn("states", F.transform(periods, lambda p: F.struct(p.alias("period"), _failing(rules, p).alias("n"))))

@@ -24,10 +24,10 @@ TOTALS = "source_table string, rule_id string, affected_rows bigint"
 class IncrementalScan:
     """A folder with what each scan leaves for the next one.
 
-    A scan adds its own ``keys`` (figures per key, see
+    A scan adds its own ``figures`` (per key, see
     :mod:`dqloop.operators.key_counts`) and writes anew the ``totals`` per rule,
     the ``report`` per month and last the ``files`` seen, which completes it.
-    All but the keys are small.  One that stops leaves the scan before it in force.
+    All but the figures are small.  One that stops leaves the scan before it in force.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: list[Rule], as_of: dt.date = AS_OF) -> None:
@@ -52,7 +52,7 @@ class IncrementalScan:
         """The first scan, of whole tables."""
         folder = new_attempt(self.folder)
         dated = {name: df.withColumn("__period", F.lit(BEFORE)) for name, df in tables.items()}
-        write_table(key_counts(dated, self.rules, "__period"), os.path.join(folder, "keys"))
+        write_table(key_counts(dated, self.rules, "__period"), os.path.join(folder, "figures"))
         empty = [self.spark.createDataFrame([], schema) for schema in (REPORT, landing.SEEN_FILE)]
         self._write(folder, detect.scan_counts(tables, self.rules, self.as_of), *empty)
 
@@ -81,12 +81,12 @@ class IncrementalScan:
             name: records.where(F.col("target_table") == name).select(*[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(columns)], "__period")
             for name, columns in RAW_COLUMNS.items()
         }
-        write_table(key_counts(tables, self.rules, "__period"), os.path.join(folder, "keys"))
-        keys = self.spark.read.schema(KEY_COUNTS).parquet(os.path.join(folder, "keys"))
+        write_table(key_counts(tables, self.rules, "__period"), os.path.join(folder, "figures"))
+        keys = self.spark.read.schema(KEY_COUNTS).parquet(os.path.join(folder, "figures"))
 
         source_of = {r.rule_id: r.source_table for r in self.rules}
         changes = self._alone(tables)
-        for r in failure_changes(self._read("keys", KEY_COUNTS, every=True), keys, self.rules).collect():  # one row per rule and month
+        for r in failure_changes(self._read("figures", KEY_COUNTS, every=True), keys, tables, self.rules).collect():  # one row per rule and month
             changes[source_of[r.rule_id], r.rule_id, r.period] += r.change
         totals = Counter({(r.source_table, r.rule_id): r.affected_rows for r in self._read("totals", TOTALS).collect()})
         report = []

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import plain
 from helpers import ordered, rows, rule
+from pyspark.sql import functions as F
 
+from dqloop.operators.key_counts import key_counts
 from dqloop.plans import incremental_scan, streams
 from dqloop.plans.incremental_scan import IncrementalScan
 from dqloop.sources import landing
@@ -50,6 +52,22 @@ def test_scans_of_some_months_at_a_time_give_the_same_report(spark, data_root, s
     assert sorted(map(tuple, scan.report().collect())) == by_month(folder)
 
 
+def test_rules_on_one_column_share_its_figures(spark):
+    pack = [
+        rule("U", "UNIQUE", "order_id", "raw_orders"),
+        rule("R", "REFERENCES", "order_id", "raw_payments", ref_table="raw_orders", ref_column="order_id"),
+        rule("A", "RECONCILES", "payment_amount", "raw_payments", ref_table="raw_orders", ref_column="order_amount"),
+    ]
+    tables = {
+        "raw_orders": spark.createDataFrame([("O1", "5"), ("O1", "4"), (None, "3")], "order_id string, order_amount string"),
+        "raw_payments": spark.createDataFrame([("P1", "O1", "-5"), ("P2", "O1", "5"), ("P3", "O2", "x"), ("P4", None, "5")], "payment_id string, order_id string, payment_amount string"),
+    }
+    dated = {name: df.withColumn("month", F.lit(dt.date(2026, 1, 1))) for name, df in tables.items()}
+    assert rows(key_counts(dated, pack, "month"), "key", "amount", "rows", "least") == ordered(
+        [("O1", None, 2, 4), (None, None, 1, 3), ("O1", 5, 2, None), ("O2", None, 1, None)]
+    )
+
+
 def late_checks(folder):
     tables, pack, landed = plain.raw_tables(folder), plain.table(folder, "dq_rules"), plain.landed_records(folder)
     loaded = {t: len(r) for t, r in tables.items()}
